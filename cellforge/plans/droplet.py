@@ -164,3 +164,45 @@ class DropletPipeline:
     @cached_property
     def cell_samples(self) -> DataFrame:
         return self.covariates.select("cell_id", "sample")
+
+    # ---- cell groups for differential expression and annotation -------------------------
+    @cached_property
+    def de_cells(self) -> DataFrame:
+        """Labelled cells of the normalised matrix: (cell_id, group)."""
+        cells = self.covariates.select("cell_id")
+        return self._keep(
+            self.labels.where(F.col("cell_type").isNotNull())
+            .join(cells, "cell_id", "left_semi")
+            .select("cell_id", F.col("cell_type").alias("group"))
+        )
+
+    @cached_property
+    def de_values(self) -> DataFrame:
+        return self.norm.select("cell_id", "gene_key", "value")
+
+    @cached_property
+    def norm_all(self) -> DataFrame:
+        """Normalised matrix of every called cell (before QC filtering)."""
+        return self._keep(normalize.normalize_log(self.x))
+
+    @cached_property
+    def dense_all(self) -> DataFrame:
+        """Log values over the HVG space for every called cell: (cell_id, y)."""
+        cells = self.norm_all.select("cell_id").distinct()
+        return self._keep(normalize.dense_hvg(self.norm_all, self.space, cells))
+
+
+_PIPELINES: dict[tuple[str, str], DropletPipeline] = {}
+
+
+def pipeline_for(spark: SparkSession, data_dir: str) -> DropletPipeline:
+    """The pipeline of one data folder, shared by the jobs of one Spark application.
+
+    Stage outputs are written once to the shared checkpoint folder and reused
+    by later jobs on the same folder, as stage files are reused between the
+    steps of a pipeline run.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _PIPELINES:
+        _PIPELINES[key] = DropletPipeline(spark, data_dir)
+    return _PIPELINES[key]
