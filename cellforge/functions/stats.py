@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 _erfc = np.vectorize(math.erfc, otypes=[float])
@@ -105,21 +106,21 @@ def normal_upper_p(z) -> np.ndarray:
     return out
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def t_pvalue(t: pd.Series, df: pd.Series) -> pd.Series:
     """Arrow UDF: two-sided Student-t p-value (null where undefined)."""
     p = t_two_sided_p(t.to_numpy(dtype=float, na_value=np.nan), df.to_numpy(dtype=float, na_value=np.nan))
     return pd.Series(p).where(~np.isnan(p), None)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def normal_pvalue(z: pd.Series) -> pd.Series:
     """Arrow UDF: two-sided standard normal p-value."""
     p = normal_two_sided_p(z.to_numpy(dtype=float, na_value=np.nan))
     return pd.Series(p).where(~np.isnan(p), None)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def normal_upper_pvalue(z: pd.Series) -> pd.Series:
     """Arrow UDF: one-sided upper-tail standard normal p-value."""
     p = normal_upper_p(z.to_numpy(dtype=float, na_value=np.nan))

@@ -276,7 +276,9 @@ def bayes_vs_rest(counts: DataFrame, cells: DataFrame, genes: DataFrame | None =
     mom = v.groupBy("group", "gene_key").agg(
         F.sum("count").alias("c"), F.sum(F.col("count") / F.col("_size")).alias("cn"), F.count_if(F.col("count") > 0).alias("nz")
     )
-    tot = mom.groupBy("gene_key").agg(F.sum("c").alias("C"), F.sum("cn").alias("CN"), F.sum("nz").alias("NZ"))
+    tot = mom.groupBy("gene_key").agg(
+        F.sum("c").alias("c_all"), F.sum("cn").alias("cn_all"), F.sum("nz").alias("nz_all")
+    )
     groups = [r["group"] for r in collect_bounded(sizes.orderBy("group"), GROUP_LIMIT, "groups")]
     rows = _explode_groups(tot, groups).join(mom, ["group", "gene_key"], "left").join(sizes, "group")
     c1 = F.coalesce("c", F.lit(0.0))
@@ -285,7 +287,7 @@ def bayes_vs_rest(counts: DataFrame, cells: DataFrame, genes: DataFrame | None =
     n1 = F.col("n").cast("double")
     n2 = F.lit(n_all) - n1
     a1 = F.lit(prior) + c1
-    a2 = F.lit(prior) + (F.col("C") - c1)
+    a2 = F.lit(prior) + (F.col("c_all") - c1)
     b1 = F.col("size")
     b2 = F.lit(s_all) - F.col("size")
 
@@ -298,11 +300,11 @@ def bayes_vs_rest(counts: DataFrame, cells: DataFrame, genes: DataFrame | None =
         "group",
         "gene_key",
         (c1 / n1).alias("raw_mean1"),
-        F.try_divide(F.col("C") - c1, n2).alias("raw_mean2"),
+        F.try_divide(F.col("c_all") - c1, n2).alias("raw_mean2"),
         (cn1 / n1).alias("raw_normalized_mean1"),
-        F.try_divide(F.col("CN") - cn1, n2).alias("raw_normalized_mean2"),
+        F.try_divide(F.col("cn_all") - cn1, n2).alias("raw_normalized_mean2"),
         (nz1 / n1).alias("non_zeros_proportion1"),
-        F.try_divide(F.col("NZ") - nz1, n2).alias("non_zeros_proportion2"),
+        F.try_divide(F.col("nz_all") - nz1, n2).alias("non_zeros_proportion2"),
         z.alias("_z"),
     )
     p = F.lit(1.0) - normal_upper_pvalue(F.col("_z"))

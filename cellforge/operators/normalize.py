@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from cellforge.session import collect_bounded
 
@@ -126,7 +127,7 @@ def poisson_gene_selection(counts: DataFrame, n_top: int = 2000, hist_limit: int
     n = float(c_arr.sum())
     sum_t = float((t_arr * c_arr).sum())
 
-    @F.pandas_udf("double")
+    @F.pandas_udf(DoubleType())
     def expected_zero(mu: pd.Series) -> pd.Series:
         out = np.empty(len(mu))
         mv = mu.to_numpy(dtype=float)

@@ -290,7 +290,7 @@ def de_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     coef = _annotation(spark, data_dir).model.coefficient_table(spark)
-    w = Window.partitionBy("label").orderBy(F.col("coef").desc(), F.col("gene_key"))
+    w = Window.partitionBy("group").orderBy(F.col("score").desc(), F.col("gene_key"))
     return coef.select(F.col("label").alias("group"), "gene_key", F.col("coef").alias("score")).withColumn(
         "rank", F.row_number().over(w)
     )

@@ -59,6 +59,20 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return out
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder on the cluster file system (empty if it does not exist)."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> int | None:
     """Row count of ``df`` if it is at most ``limit``, else ``None``.
 

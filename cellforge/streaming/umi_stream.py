@@ -20,25 +20,16 @@ changes nothing.  Late records are never discarded (no watermark).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellforge.operators.counting import RECORD_KEYS, correct_barcodes
-from cellforge.session import load_table, scratch_path
-
-BATCH_DAYS = 30
+from cellforge.session import list_folder, scratch_path
 
-
-def stage_arrivals(records: DataFrame, landing: str, batch_days: int = BATCH_DAYS) -> int:
-    """Write records into ``landing`` as one folder of files per ingest batch, oldest first."""
-    batch = F.floor(F.unix_seconds("ingested_at") / F.lit(86400 * batch_days)).cast("long")
-    keyed = records.withColumn("_batch", batch)
-    keys = sorted(r["_batch"] for r in keyed.select("_batch").distinct().collect())
-    for i, k in enumerate(keys):
-        keyed.where(F.col("_batch") == k).drop("_batch").write.mode("error").parquet(f"{landing}/arrival={i:06d}")
-    return len(keys)
+# Files taken per micro-batch; every micro-batch leaves the stored matrix
+# equal to the counts over all records received so far.
+FILES_PER_TRIGGER = 64
 
 
 class CountStore:
@@ -53,10 +44,8 @@ class CountStore:
         return f"{self.root}/{name}/v{version:06d}"
 
     def committed(self) -> list[int]:
-        log = f"{self.root}/log"
-        if not os.path.isdir(log):
-            return []
-        return sorted(int(d.split("=")[1]) for d in os.listdir(log) if d.startswith("batch="))
+        names = list_folder(self.spark, f"{self.root}/log")
+        return sorted(int(d.split("=")[1]) for d in names if d.startswith("batch="))
 
     def _read(self, name: str, schema: str) -> DataFrame:
         done = self.committed()
@@ -114,22 +103,26 @@ class CountStore:
         self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").json(f"{self.root}/log/batch={batch_id}")
 
 
-def run_count_stream(spark: SparkSession, data_dir: str, batch_days: int = BATCH_DAYS) -> CountStore:
-    """Stream all records through the incremental store; returns the store after the last batch."""
-    base = scratch_path(spark, "umi_stream")
-    landing = f"{base}/landing"
-    records = load_table(spark, data_dir, "umi_records")
-    stage_arrivals(records, landing, batch_days)
-    store = CountStore(spark, f"{base}/store", load_table(spark, data_dir, "barcode_whitelist"))
+def run_count_stream(
+    spark: SparkSession, landing: str, schema: StructType, whitelist: DataFrame, root: str | None = None
+) -> CountStore:
+    """Stream every record file of ``landing`` (oldest first) through the incremental store.
+
+    ``root`` holds the stream checkpoint, the batch log and the stored
+    tables; running again on the same ``root`` resumes after the last
+    committed batch.  Returns the store after the last available batch.
+    """
+    root = root or scratch_path(spark, "umi_stream")
+    store = CountStore(spark, f"{root}/store", whitelist)
     stream = (
-        spark.readStream.schema(records.schema)
-        .option("maxFilesPerTrigger", 1)
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: store.merge(df, bid))
-        .option("checkpointLocation", f"{base}/checkpoint")
+        .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
@@ -137,15 +130,19 @@ def run_count_stream(spark: SparkSession, data_dir: str, batch_days: int = BATCH
     return store
 
 
-def incremental_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored count matrix after all ingest batches were merged."""
-    return run_count_stream(spark, data_dir).matrix()
+def incremental_count_upsert(
+    spark: SparkSession, landing: str, schema: StructType, whitelist: DataFrame, root: str | None = None
+) -> DataFrame:
+    """The stored count matrix after all arrived batches were merged."""
+    return run_count_stream(spark, landing, schema, whitelist, root).matrix()
 
 
-def streaming_umi_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_umi_counts(
+    spark: SparkSession, landing: str, schema: StructType, whitelist: DataFrame, root: str | None = None
+) -> DataFrame:
     """Per (sample, gene) UMI totals and expressing barcodes from the streamed matrix."""
-    m = run_count_stream(spark, data_dir).matrix()
+    m = run_count_stream(spark, landing, schema, whitelist, root).matrix()
     return m.groupBy("sample", "gene_key").agg(
         F.sum("umi_count").cast("long").alias("umi_count"),
-        F.countDistinct(F.when(F.col("umi_count") > 0, F.col("barcode"))).cast("long").alias("cells"),
+        F.count_if(F.col("umi_count") > 0).cast("long").alias("cells"),
     )
