@@ -40,7 +40,331 @@ SELECT sample_id AS sample, f1 AS fastq_1, f2 AS fastq_2, sample_plate AS plate,
 FROM ranked WHERE r = 1
 """
 
+
+# Shared steps of the droplet counting chain: barcode correction, UMI
+# resolution, cell calling and the combined called-cell matrix.
+COUNTING_STEPS = r"""
+obs AS (SELECT sample, barcode, count(*) AS n_records FROM umi_records GROUP BY sample, barcode),
+wl AS (SELECT DISTINCT barcode FROM barcode_whitelist),
+missing AS (SELECT DISTINCT barcode FROM obs WHERE barcode NOT IN (SELECT barcode FROM wl)),
+pos AS (SELECT barcode, unnest(generate_series(1, length(barcode))) AS i FROM missing),
+cand AS (
+  SELECT p.barcode, substr(p.barcode, 1, p.i - 1) || b.base || substr(p.barcode, p.i + 1) AS cand
+  FROM pos p, (VALUES ('A'), ('C'), ('G'), ('T')) b(base)
+  WHERE substr(p.barcode, p.i, 1) <> b.base
+),
+hits AS (
+  SELECT c.barcode, count(DISTINCT w.barcode) AS n_hits, min(w.barcode) AS hit
+  FROM cand c JOIN wl w ON c.cand = w.barcode GROUP BY c.barcode
+),
+corr AS (
+  SELECT o.sample, o.barcode,
+         CASE WHEN o.barcode IN (SELECT barcode FROM wl) THEN o.barcode
+              WHEN h.n_hits = 1 THEN h.hit END AS corrected,
+         CASE WHEN o.barcode IN (SELECT barcode FROM wl) THEN 'exact'
+              WHEN h.n_hits = 1 THEN 'corrected'
+              WHEN h.n_hits >= 2 THEN 'ambiguous'
+              ELSE 'invalid' END AS status,
+         CAST(o.n_records AS BIGINT) AS n_records
+  FROM obs o LEFT JOIN hits h USING (barcode)
+),
+recs AS (SELECT DISTINCT * FROM umi_records),
+per_gene AS (
+  SELECT r.sample, c.corrected AS barcode, r.umi, r.gene_key, sum(r.n_reads) AS reads
+  FROM recs r JOIN corr c ON r.sample = c.sample AND r.barcode = c.barcode
+  WHERE c.corrected IS NOT NULL
+  GROUP BY r.sample, c.corrected, r.umi, r.gene_key
+),
+best AS (SELECT sample, barcode, umi, max(reads) AS top FROM per_gene GROUP BY sample, barcode, umi),
+winners AS (
+  SELECT g.sample, g.barcode, g.umi, min(g.gene_key) AS gene_key, count(*) AS n_top
+  FROM per_gene g JOIN best b USING (sample, barcode, umi)
+  WHERE g.reads = b.top GROUP BY g.sample, g.barcode, g.umi
+),
+counts AS (
+  SELECT sample, barcode, gene_key, CAST(count(*) AS BIGINT) AS umi_count
+  FROM winners WHERE n_top = 1 GROUP BY sample, barcode, gene_key
+),
+totals AS (SELECT sample, barcode, CAST(sum(umi_count) AS BIGINT) AS total FROM counts GROUP BY sample, barcode),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sample ORDER BY total DESC, barcode) AS rnk,
+         count(*) OVER (PARTITION BY sample) AS n_barcodes
+  FROM totals
+),
+thresholds AS (
+  SELECT sample, quantile_cont(total, 0.99) / 10.0 AS threshold FROM ranked WHERE rnk <= 3000 GROUP BY sample
+),
+calls AS (
+  SELECT r.sample, r.barcode, r.total, t.threshold, r.total >= t.threshold AS is_cell, r.rnk, r.n_barcodes
+  FROM ranked r JOIN thresholds t USING (sample)
+),
+x AS (
+  SELECT c.barcode || '_' || c.sample AS cell_id, c.sample, c.gene_key, CAST(c.umi_count AS DOUBLE) AS value
+  FROM counts c JOIN calls k USING (sample, barcode) WHERE k.is_cell
+),
+flags AS (
+  SELECT gene_key,
+         coalesce(starts_with(gene_symbol, 'MT-'), false) AS mt,
+         coalesce(starts_with(gene_symbol, 'RPS') OR starts_with(gene_symbol, 'RPL'), false) AS ribo,
+         coalesce(regexp_matches(gene_symbol, '^HB[^(P)]'), false) AS hb
+  FROM features
+),
+cell_qc AS (
+  SELECT x.cell_id, any_value(x.sample) AS sample,
+         CAST(count(*) FILTER (WHERE x.value > 0) AS BIGINT) AS n_genes_by_counts,
+         sum(x.value) AS total_counts,
+         sum(CASE WHEN f.mt THEN x.value ELSE 0 END) AS total_counts_mt,
+         sum(CASE WHEN f.ribo THEN x.value ELSE 0 END) AS total_counts_ribo,
+         sum(CASE WHEN f.hb THEN x.value ELSE 0 END) AS total_counts_hb
+  FROM x LEFT JOIN flags f USING (gene_key) GROUP BY x.cell_id
+)
+"""
+
+CORRECT_BARCODES = "WITH " + COUNTING_STEPS + "SELECT sample, barcode, corrected, status, n_records FROM corr"
+
+COUNT_UMIS = "WITH " + COUNTING_STEPS + "SELECT sample, barcode, gene_key, umi_count FROM counts"
+
+CALL_CELLS = "WITH " + COUNTING_STEPS + "SELECT sample, barcode, total, threshold, is_cell FROM calls"
+
+CONCAT_SAMPLES_OUTER = "WITH " + COUNTING_STEPS + "SELECT cell_id, sample, gene_key, value FROM x"
+
+UMI_TOTALS_PER_GENE = "WITH " + COUNTING_STEPS + """
+SELECT sample, gene_key, CAST(sum(umi_count) AS BIGINT) AS umi_count,
+       CAST(count(*) FILTER (WHERE umi_count > 0) AS BIGINT) AS cells
+FROM counts GROUP BY sample, gene_key
+"""
+
+BARCODE_RANK_KNEE = "WITH " + COUNTING_STEPS + """,
+grid AS (SELECT DISTINCT CAST(round(pow(10, k / 20.0)) AS BIGINT) AS g FROM range(0, 200) t(k))
+SELECT sample, CAST(rnk AS BIGINT) AS rank, barcode, total, is_cell FROM calls
+WHERE rnk = 1 OR rnk = n_barcodes OR rnk IN (SELECT g FROM grid)
+"""
+
+CELL_QC_METRICS = "WITH " + COUNTING_STEPS + """
+SELECT cell_id, sample, n_genes_by_counts, total_counts,
+       ln(1 + n_genes_by_counts) AS log1p_n_genes_by_counts, ln(1 + total_counts) AS log1p_total_counts,
+       total_counts_mt, total_counts_ribo, total_counts_hb,
+       100 * total_counts_mt / total_counts AS pct_counts_mt,
+       100 * total_counts_ribo / total_counts AS pct_counts_ribo,
+       100 * total_counts_hb / total_counts AS pct_counts_hb
+FROM cell_qc
+"""
+
+GENE_QC_METRICS = "WITH " + COUNTING_STEPS + """,
+n_s AS (SELECT sample, count(DISTINCT cell_id) AS n FROM x GROUP BY sample),
+g AS (
+  SELECT sample, gene_key, CAST(count(*) FILTER (WHERE value > 0) AS BIGINT) AS n_cells_by_counts,
+         sum(value) AS total_counts
+  FROM x GROUP BY sample, gene_key HAVING count(*) FILTER (WHERE value > 0) > 0
+)
+SELECT g.sample, g.gene_key, g.n_cells_by_counts, g.total_counts / n_s.n AS mean_counts, g.total_counts,
+       100 * (1 - g.n_cells_by_counts / n_s.n) AS pct_dropout_by_counts,
+       ln(1 + g.total_counts / n_s.n) AS log1p_mean_counts, ln(1 + g.total_counts) AS log1p_total_counts
+FROM g JOIN n_s USING (sample)
+"""
+
+SAMPLE_QC_SUMMARY = "WITH " + COUNTING_STEPS + """,
+genes AS (SELECT sample, CAST(count(DISTINCT gene_key) AS BIGINT) AS n_genes FROM x WHERE value > 0 GROUP BY sample)
+SELECT q.sample, CAST(count(*) FILTER (WHERE n_genes_by_counts > 0) AS BIGINT) AS n_cells,
+       any_value(genes.n_genes) AS n_genes,
+       median(n_genes_by_counts) AS median_genes_per_cell,
+       median(100 * total_counts_mt / total_counts) AS median_pct_mt
+FROM cell_qc q JOIN genes USING (sample) GROUP BY q.sample
+"""
+
+TOP_GENE_SHARE = "WITH " + COUNTING_STEPS + """,
+r AS (
+  SELECT cell_id, value, row_number() OVER (PARTITION BY cell_id ORDER BY value DESC) AS rn,
+         sum(value) OVER (PARTITION BY cell_id) AS tot
+  FROM x WHERE value > 0
+)
+SELECT cell_id,
+       100 * sum(value) FILTER (WHERE rn <= 50) / any_value(tot) AS pct_counts_in_top_50_genes,
+       100 * sum(value) FILTER (WHERE rn <= 100) / any_value(tot) AS pct_counts_in_top_100_genes,
+       100 * sum(value) FILTER (WHERE rn <= 200) / any_value(tot) AS pct_counts_in_top_200_genes,
+       100 * sum(value) FILTER (WHERE rn <= 500) / any_value(tot) AS pct_counts_in_top_500_genes
+FROM r GROUP BY cell_id
+"""
+
+QUANT_QC_SUMMARY = "WITH " + COUNTING_STEPS + """,
+s_rec AS (SELECT sample, CAST(count(*) AS BIGINT) AS n_records FROM umi_records GROUP BY sample),
+s_reads AS (SELECT sample, CAST(sum(n_reads) AS BIGINT) AS n_reads FROM recs GROUP BY sample),
+s_bc AS (SELECT sample, CAST(count(DISTINCT corrected) AS BIGINT) AS n_barcodes FROM corr GROUP BY sample),
+s_umi AS (
+  SELECT sample, CAST(sum(umi_count) AS BIGINT) AS n_umis, CAST(count(DISTINCT gene_key) AS BIGINT) AS n_genes
+  FROM counts GROUP BY sample
+),
+s_cells AS (
+  SELECT sample, CAST(count(*) FILTER (WHERE is_cell) AS BIGINT) AS n_cells,
+         sum(total) FILTER (WHERE is_cell) AS cell_umis, median(total) FILTER (WHERE is_cell) AS med
+  FROM calls GROUP BY sample
+)
+SELECT s_rec.sample, n_records, n_reads, coalesce(n_barcodes, 0) AS n_barcodes, coalesce(n_umis, 0) AS n_umis,
+       coalesce(n_genes, 0) AS n_genes, coalesce(n_cells, 0) AS n_cells,
+       coalesce(cell_umis, 0) / n_umis AS frac_umis_in_cells, med AS median_umis_per_cell,
+       coalesce(n_cells, 0) AS knee_rank
+FROM s_rec JOIN s_reads USING (sample) LEFT JOIN s_bc USING (sample) LEFT JOIN s_umi USING (sample)
+LEFT JOIN s_cells USING (sample)
+"""
+
+JOIN_CELL_METADATA = "WITH " + COUNTING_STEPS + """,
+sheet AS (
+  SELECT sample,
+         string_agg(DISTINCT cond_group, ',' ORDER BY cond_group) AS cond_group,
+         string_agg(DISTINCT donor, ',' ORDER BY donor) AS donor,
+         string_agg(DISTINCT tissue, ',' ORDER BY tissue) AS tissue,
+         string_agg(DISTINCT merge_name, ',' ORDER BY merge_name) AS merge_name
+  FROM sample_sheet GROUP BY sample
+)
+SELECT c.barcode || '_' || c.sample AS cell_id, c.sample, coalesce(s.merge_name, c.sample) AS sample_merged,
+       s.cond_group, s.donor, s.tissue
+FROM calls c LEFT JOIN sheet s USING (sample) WHERE c.is_cell
+"""
+
+# Sample sheet rules, one error row per violated (line, rule).
+SHEET_ERRORS = r"""
+lines AS (SELECT row_number() OVER () AS line_id, * FROM sample_sheet),
+mixed AS (
+  SELECT sample FROM lines GROUP BY sample
+  HAVING count(*) FILTER (WHERE fastq_2 IS NULL) > 0 AND count(*) FILTER (WHERE fastq_2 IS NOT NULL) > 0
+),
+errors AS (
+  SELECT line_id, sample, fastq_1, 'sample_missing' AS rule FROM lines WHERE sample IS NULL OR sample = ''
+  UNION ALL
+  SELECT line_id, sample, fastq_1, 'sample_space' FROM lines WHERE regexp_matches(sample, '\s')
+  UNION ALL
+  SELECT line_id, sample, fastq_1, 'fastq_1_pattern' FROM lines
+  WHERE fastq_1 IS NULL OR NOT regexp_full_match(fastq_1, '\S+\.f(ast)?q\.gz')
+  UNION ALL
+  SELECT line_id, sample, fastq_1, 'fastq_2_pattern' FROM lines
+  WHERE fastq_2 IS NOT NULL AND NOT regexp_full_match(fastq_2, '\S+\.f(ast)?q\.gz')
+  UNION ALL
+  SELECT line_id, sample, fastq_1, 'group_missing' FROM lines WHERE cond_group IS NULL
+  UNION ALL
+  SELECT line_id, sample, fastq_1, 'endedness' FROM lines WHERE sample IN (SELECT sample FROM mixed)
+)
+"""
+
+VALIDATE_SAMPLE_SHEET = "WITH " + SHEET_ERRORS + "SELECT sample, fastq_1, rule FROM errors"
+
+GROUP_SAMPLE_RUNS = "WITH " + SHEET_ERRORS + """,
+valid AS (
+  SELECT DISTINCT sample, fastq_1, fastq_2, merge_name, plate, cond_group, donor, tissue
+  FROM lines WHERE line_id NOT IN (SELECT line_id FROM errors)
+)
+SELECT sample, bool_and(fastq_2 IS NULL) AS single_end,
+       list_filter(flatten(list([fastq_1, fastq_2] ORDER BY fastq_1, fastq_2)), lambda f: f IS NOT NULL) AS files,
+       CAST(count(*) AS BIGINT) AS n_runs,
+       string_agg(DISTINCT merge_name, ',' ORDER BY merge_name) AS merge_name,
+       string_agg(DISTINCT cond_group, ',' ORDER BY cond_group) AS cond_group,
+       string_agg(DISTINCT donor, ',' ORDER BY donor) AS donor,
+       string_agg(DISTINCT tissue, ',' ORDER BY tissue) AS tissue,
+       string_agg(DISTINCT plate, ',' ORDER BY plate) AS plate
+FROM valid GROUP BY sample
+"""
+
+# Delivered matrix text files parsed into long nonzero counts.
+MATRIX_STEPS = r"""
+ml AS (SELECT DISTINCT * FROM mtx_lines),
+body AS (
+  SELECT sample, matrix_type, aligner, line_no, line,
+         row_number() OVER (PARTITION BY sample, matrix_type ORDER BY line_no) AS k
+  FROM ml WHERE file_name = 'matrix.mtx' AND NOT starts_with(line, '%')
+),
+entries AS (
+  SELECT sample, matrix_type, aligner, string_split_regex(trim(line), '\s+') AS f FROM body WHERE k > 1
+),
+cells AS (
+  SELECT sample, matrix_type, row_number() OVER (PARTITION BY sample, matrix_type ORDER BY line_no) AS idx,
+         regexp_replace(line, '-1$', '') AS barcode
+  FROM ml WHERE file_name = 'barcodes.tsv'
+),
+genes AS (
+  SELECT sample, matrix_type, row_number() OVER (PARTITION BY sample, matrix_type ORDER BY line_no) AS idx,
+         split_part(line, chr(9), 1) AS gene_ref
+  FROM ml WHERE file_name = 'features.tsv'
+),
+triples AS (
+  SELECT sample, matrix_type,
+         CAST(CASE WHEN aligner = 'alevin' THEN f[1] ELSE f[2] END AS BIGINT) AS cell_idx,
+         CAST(CASE WHEN aligner = 'alevin' THEN f[2] ELSE f[1] END AS BIGINT) AS gene_idx,
+         CAST(f[3] AS DOUBLE) AS v
+  FROM entries
+),
+long AS (
+  SELECT t.sample, t.matrix_type, c.barcode, g.gene_ref, sum(t.v) AS value
+  FROM triples t
+  JOIN cells c ON c.sample = t.sample AND c.matrix_type = t.matrix_type AND c.idx = t.cell_idx
+  JOIN genes g ON g.sample = t.sample AND g.matrix_type = t.matrix_type AND g.idx = t.gene_idx
+  GROUP BY t.sample, t.matrix_type, c.barcode, g.gene_ref
+  HAVING sum(t.v) <> 0
+)
+"""
+
+READ_COUNT_MATRICES = "WITH " + MATRIX_STEPS + "SELECT sample, matrix_type, barcode, gene_ref, value FROM long"
+
+CONCAT_SAMPLES_INNER = "WITH " + MATRIX_STEPS + """,
+filt AS (SELECT * FROM long WHERE matrix_type = 'filtered'),
+shared AS (
+  SELECT gene_ref FROM filt GROUP BY gene_ref
+  HAVING count(DISTINCT sample) = (SELECT count(DISTINCT sample) FROM filt)
+)
+SELECT barcode || '_' || sample AS cell_id, sample, gene_ref, value FROM filt
+WHERE gene_ref IN (SELECT gene_ref FROM shared)
+"""
+
+FASTQ_FILE_SUMMARY = """
+WITH r AS (
+  SELECT file_name, seq, qual,
+         length(qual) <> length(seq) OR NOT starts_with(header, '@') AS bad,
+         list_avg(list_transform(string_split(qual, ''), lambda c: ascii(c) - 33)) AS mq,
+         length(seq) - length(regexp_replace(upper(seq), '[GC]', '', 'g')) AS n_gc,
+         length(seq) - length(regexp_replace(upper(seq), '[ACGT]', '', 'g')) AS n_acgt,
+         length(seq) - length(regexp_replace(upper(seq), 'N', '', 'g')) AS n_n
+  FROM fastq_records
+)
+SELECT file_name, CAST(count(*) AS BIGINT) AS n_reads, CAST(count(*) FILTER (WHERE bad) AS BIGINT) AS malformed,
+       CAST(min(length(seq)) AS INTEGER) AS min_len, CAST(max(length(seq)) AS INTEGER) AS max_len,
+       avg(mq) FILTER (WHERE NOT bad) AS mean_read_q,
+       sum(n_gc) / sum(n_acgt) AS gc, sum(n_n) / sum(length(seq)) AS n_share,
+       CAST(count(*) FILTER (WHERE NOT bad AND mq < 20) AS BIGINT) AS low_q_reads
+FROM r GROUP BY file_name
+"""
+
+FASTQ_DUPLICATION_LEVELS = """
+WITH per AS (SELECT file_name, seq, count(*) AS copies FROM fastq_records GROUP BY file_name, seq),
+tot AS (SELECT file_name, count(*) AS t FROM fastq_records GROUP BY file_name),
+lv AS (
+  SELECT file_name, copies,
+         CASE WHEN copies < 10 THEN CAST(copies AS VARCHAR) WHEN copies < 50 THEN '10-49'
+              WHEN copies < 100 THEN '50-99' WHEN copies < 500 THEN '100-499' ELSE '500+' END AS level
+  FROM per
+)
+SELECT lv.file_name, level, CAST(count(*) AS BIGINT) AS n_sequences, CAST(sum(copies) AS BIGINT) AS n_reads,
+       sum(copies) / any_value(t) AS share_reads
+FROM lv JOIN tot USING (file_name) GROUP BY lv.file_name, level
+"""
+
 QUERIES = {
+    "correct_barcodes": CORRECT_BARCODES,
+    "count_umis": COUNT_UMIS,
+    "call_cells": CALL_CELLS,
+    "concat_samples_outer": CONCAT_SAMPLES_OUTER,
+    "barcode_rank_knee": BARCODE_RANK_KNEE,
+    "cell_qc_metrics": CELL_QC_METRICS,
+    "gene_qc_metrics": GENE_QC_METRICS,
+    "sample_qc_summary": SAMPLE_QC_SUMMARY,
+    "top_gene_share": TOP_GENE_SHARE,
+    "quant_qc_summary": QUANT_QC_SUMMARY,
+    "join_cell_metadata": JOIN_CELL_METADATA,
+    "validate_sample_sheet": VALIDATE_SAMPLE_SHEET,
+    "group_sample_runs": GROUP_SAMPLE_RUNS,
+    "read_count_matrices": READ_COUNT_MATRICES,
+    "concat_samples_inner": CONCAT_SAMPLES_INNER,
+    "fastq_file_summary": FASTQ_FILE_SUMMARY,
+    "fastq_duplication_levels": FASTQ_DUPLICATION_LEVELS,
+    "streaming_umi_counts": UMI_TOTALS_PER_GENE,
+    "incremental_count_upsert": COUNT_UMIS,
     "flag_genes": FLAG_GENES,
     "fastq_overrepresented": FASTQ_OVERREPRESENTED,
     "unmapped_reads": UNMAPPED_READS,
