@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from cellforge.session import collect_bounded
 
@@ -186,17 +186,37 @@ def hvg_space(hvg: DataFrame) -> HvgSpace:
     return HvgSpace([int(r["gene_key"]) for r in rows])
 
 
+def _scatter_udf(size: int):
+    """Arrow UDF: dense vector of length ``size`` from sparse (indices, values) arrays."""
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def scatter(idx: pd.Series, val: pd.Series) -> pd.Series:
+        out = []
+        for i, v in zip(idx, val):
+            row = np.zeros(size)
+            if i is not None and len(i):
+                row[np.asarray(i, dtype=np.int64)] = np.asarray(v, dtype=float)
+            out.append(row)
+        return pd.Series(out)
+
+    return scatter
+
+
 def dense_hvg(norm: DataFrame, space: HvgSpace, cells: DataFrame) -> DataFrame:
-    """One row per cell of ``cells`` with ``y``: values over ``space`` (0 where absent)."""
+    """One row per cell of ``cells`` with ``y``: values over ``space`` (0 where absent).
+
+    The sparse entries of each cell are gathered by one aggregation and
+    written into a zero vector by index in an Arrow UDF (Spark has no
+    scatter-into-array expression; a map lookup per position would cost
+    the cell's number of entries for every position).
+    """
     spark = norm.sparkSession
     sel = spark.createDataFrame([(int(k), i) for i, k in enumerate(space.gene_keys)], "gene_key long, _gi int")
     entries = norm.join(F.broadcast(sel), "gene_key").groupBy("cell_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("_gi", "value"))).alias("_ymap")
+        F.collect_list("_gi").alias("_idx"), F.collect_list("value").alias("_val")
     )
-    idx = F.sequence(F.lit(0), F.lit(space.size - 1)) if space.size else F.array().cast("array<int>")
     out = cells.join(entries, "cell_id", "left")
-    y = F.transform(idx, lambda i: F.coalesce(F.element_at(F.col("_ymap"), i), F.lit(0.0)))
-    return out.withColumn("y", y).drop("_ymap")
+    return out.withColumn("y", _scatter_udf(space.size)(F.col("_idx"), F.col("_val"))).drop("_idx", "_val")
 
 
 def regress_out(dense: DataFrame, covariates: list[str], space: HvgSpace) -> tuple[DataFrame, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellforge.operators import annotate, communication, counting, de, graph, ingest, integrate, neighbors, normalize, qc, reads, report
 from cellforge.plans.droplet import DropletPipeline, pipeline_for
-from cellforge.session import load_table
+from cellforge.session import cut_lineage, load_table
 
 
 # ---- ingest and counting ------------------------------------------------------------------------
@@ -210,7 +210,7 @@ def harmony_integration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mnn_batch_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline_for(spark, data_dir)
-    pairs = neighbors.mutual_nn_pairs(p.embedding, p.cell_samples, k=20)
+    pairs = cut_lineage(neighbors.mutual_nn_pairs(p.embedding, p.cell_samples, k=20), "mnn_pairs")
     return integrate.mnn_correct(p.embedding, p.cell_samples, pairs)
 
 
