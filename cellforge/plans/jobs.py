@@ -34,6 +34,13 @@ def count_umis(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline_for(spark, data_dir).counts
 
 
+def dropped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sample: barcodes and records lost to barcode correction, UMIs lost to gene ties."""
+    p = pipeline_for(spark, data_dir)
+    resolved = counting.resolve_umis(p.records, p.corrections)
+    return counting.dropped_counts(p.records, p.corrections, resolved)
+
+
 def call_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust-maximum cell calls per (sample, barcode)."""
     return pipeline_for(spark, data_dir).calls.select("sample", "barcode", "total", "threshold", "is_cell")
