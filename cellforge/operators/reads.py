@@ -218,8 +218,9 @@ def assign_reads_to_genes(alignments: DataFrame, gene_models: DataFrame, modes=(
     for mode in modes:
         iv = gene_intervals(gene_models, mode).withColumn("_bin", F.explode(_bins(F.col("start_pos"), F.col("end_pos"), bin_size)))
         hit = blocks.join(iv, ["seqname", "_bin"]).where((F.col("bs") <= F.col("end_pos")) & (F.col("be") >= F.col("start_pos")))
-        genes = hit.groupBy("read_key", "sample").agg(
-            F.countDistinct("gene_id").alias("_ng"), F.min("gene_id").alias("gene_id")
+        # one row per read: a read key seen in several samples keeps the smallest sample name
+        genes = hit.groupBy("read_key").agg(
+            F.countDistinct("gene_id").alias("_ng"), F.min("gene_id").alias("gene_id"), F.min("sample").alias("sample")
         ).where(F.col("_ng") == 1)
         part = genes.select("read_key", F.lit(mode).alias("mode"), "sample", "gene_id")
         out = part if out is None else out.unionByName(part)

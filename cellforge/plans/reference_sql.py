@@ -345,7 +345,183 @@ SELECT lv.file_name, level, CAST(count(*) AS BIGINT) AS n_sequences, CAST(sum(co
 FROM lv JOIN tot USING (file_name) GROUP BY lv.file_name, level
 """
 
+
+# The quality-control filter of each sample, in its fixed order.
+FILTER_STEPS = COUNTING_STEPS + r""",
+c_all AS (
+  SELECT cell_id, any_value(sample) AS sample, count(*) FILTER (WHERE value > 0) AS ng, sum(value) AS tot
+  FROM x GROUP BY cell_id
+),
+c_genes AS (SELECT * FROM c_all WHERE ng >= 10),
+c_counts AS (SELECT * FROM c_genes WHERE tot >= 20),
+x_cells AS (SELECT * FROM x WHERE cell_id IN (SELECT cell_id FROM c_counts)),
+kept_genes AS (
+  SELECT sample, gene_key FROM x_cells WHERE value > 0 GROUP BY sample, gene_key HAVING count(DISTINCT cell_id) >= 3
+),
+x_genes AS (SELECT x_cells.* FROM x_cells JOIN kept_genes USING (sample, gene_key)),
+iqr AS (
+  SELECT sample, quantile_cont(tot, 0.25) AS q1, quantile_cont(tot, 0.75) AS q3 FROM c_counts GROUP BY sample
+),
+c_now AS (
+  SELECT g.cell_id, any_value(g.sample) AS sample, sum(g.value) AS tot,
+         sum(CASE WHEN f.mt THEN g.value ELSE 0 END) AS mt
+  FROM x_genes g LEFT JOIN flags f USING (gene_key) GROUP BY g.cell_id
+),
+c_kept AS (
+  SELECT c.cell_id FROM c_now c JOIN iqr USING (sample)
+  WHERE c.tot <= iqr.q3 + 2 * (iqr.q3 - iqr.q1) AND c.tot > 0 AND 100 * c.mt / c.tot < 20
+),
+filtered AS (SELECT cell_id, sample, gene_key, value FROM x_genes WHERE cell_id IN (SELECT cell_id FROM c_kept)),
+filtered_qc AS (
+  SELECT g.cell_id, any_value(g.sample) AS sample, count(*) FILTER (WHERE g.value > 0) AS n_genes_by_counts,
+         sum(g.value) AS total_counts, 100 * sum(CASE WHEN f.mt THEN g.value ELSE 0 END) / sum(g.value) AS pct_counts_mt
+  FROM filtered g LEFT JOIN flags f USING (gene_key) GROUP BY g.cell_id
+)
+"""
+
+FILTER_CELLS_AND_GENES = "WITH " + FILTER_STEPS + "SELECT cell_id, sample, gene_key, value FROM filtered"
+
+NORMALIZE_LOG = "WITH " + FILTER_STEPS + """,
+tot AS (SELECT cell_id, sum(value) AS t FROM filtered GROUP BY cell_id)
+SELECT f.cell_id, f.gene_key, f.value AS count, ln(1 + f.value * 10000 / t.t) AS value
+FROM filtered f JOIN tot t USING (cell_id) WHERE t.t > 0
+"""
+
+FILTERED_SAMPLE_SUMMARY = "WITH " + FILTER_STEPS + """,
+raw_genes AS (SELECT sample, count(DISTINCT gene_key) AS n_genes FROM x WHERE value > 0 GROUP BY sample),
+raw AS (
+  SELECT q.sample, count(*) FILTER (WHERE n_genes_by_counts > 0) AS n_cells, any_value(r.n_genes) AS n_genes
+  FROM cell_qc q JOIN raw_genes r USING (sample) GROUP BY q.sample
+),
+kept_g AS (SELECT sample, count(DISTINCT gene_key) AS n_genes FROM filtered GROUP BY sample),
+kept AS (
+  SELECT q.sample, CAST(count(*) AS BIGINT) AS n_cells, CAST(any_value(k.n_genes) AS BIGINT) AS n_genes,
+         median(n_genes_by_counts) AS median_genes_per_cell, median(pct_counts_mt) AS median_pct_mt
+  FROM filtered_qc q JOIN kept_g k USING (sample) GROUP BY q.sample
+)
+SELECT k.sample, k.n_cells, k.n_genes, k.n_cells / r.n_cells AS frac_cells, k.n_genes / r.n_genes AS frac_genes,
+       k.median_genes_per_cell, k.median_pct_mt,
+       CAST(k.n_cells AS VARCHAR) || ' (' || CAST(CAST(round(100 * k.n_cells / r.n_cells) AS BIGINT) AS VARCHAR) || '%)' AS cells_text
+FROM kept k JOIN raw r USING (sample)
+"""
+
+QC_SCATTER_BINS = "WITH " + COUNTING_STEPS + """
+SELECT sample, CAST(floor(log10(total_counts) / 0.1) AS INTEGER) AS x_bin,
+       CAST(floor(log10(n_genes_by_counts) / 0.1) AS INTEGER) AS y_bin,
+       CAST(count(*) AS BIGINT) AS n_cells, avg(100 * total_counts_mt / total_counts) AS mean_pct_mt
+FROM cell_qc WHERE total_counts > 0 GROUP BY ALL
+"""
+
+QC_DISTRIBUTION_TABLE = "WITH " + FILTER_STEPS + """,
+stages AS (
+  SELECT 'raw' AS stage, sample, CAST(n_genes_by_counts AS DOUBLE) AS n_genes_by_counts, total_counts,
+         100 * total_counts_mt / total_counts AS pct_counts_mt
+  FROM cell_qc
+  UNION ALL
+  SELECT 'filtered', sample, CAST(n_genes_by_counts AS DOUBLE), total_counts, pct_counts_mt FROM filtered_qc
+),
+long AS (
+  UNPIVOT stages ON n_genes_by_counts, total_counts, pct_counts_mt INTO NAME metric VALUE v
+)
+SELECT stage, sample, metric, CAST(count(v) AS BIGINT) AS n, min(v) AS min, quantile_cont(v, 0.05) AS q05,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75,
+       quantile_cont(v, 0.95) AS q95, max(v) AS max, avg(v) AS mean
+FROM long GROUP BY stage, sample, metric
+"""
+
+FILTER_GENE_MODELS_BY_GENOME = r"""
+WITH names AS (SELECT DISTINCT regexp_extract(header, '^>(\S+)', 1) AS contig FROM genome_contigs)
+SELECT seqname, source, feature, start_pos, end_pos, score, strand, frame, attributes
+FROM gene_models WHERE NOT starts_with(seqname, '#') AND seqname IN (SELECT contig FROM names)
+"""
+
+TRANSCRIPT_TO_GENE = r"""
+WITH tx AS (
+  SELECT CASE WHEN regexp_matches(attributes, '(^|;)\s*transcript_id\s+"')
+              THEN regexp_extract(attributes, '(^|;)\s*transcript_id\s+"([^"]*)"', 2) END AS transcript_id,
+         CASE WHEN regexp_matches(attributes, '(^|;)\s*gene_id\s+"')
+              THEN regexp_extract(attributes, '(^|;)\s*gene_id\s+"([^"]*)"', 2) END AS gene_id,
+         CASE WHEN regexp_matches(attributes, '(^|;)\s*gene_name\s+"')
+              THEN regexp_extract(attributes, '(^|;)\s*gene_name\s+"([^"]*)"', 2) END AS gene_name
+  FROM gene_models WHERE NOT starts_with(seqname, '#') AND feature = 'transcript'
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transcript_id ORDER BY gene_id NULLS LAST, gene_name NULLS LAST) AS r
+  FROM tx WHERE transcript_id IS NOT NULL
+)
+SELECT transcript_id, gene_id, gene_name FROM ranked WHERE r = 1
+"""
+
+# Aligned blocks and skipped gaps of every alignment row, from its CIGAR.
+CIGAR_STEPS = r"""
+aln AS (SELECT row_number() OVER () AS aid, * FROM alignments),
+ops AS (
+  SELECT aid, sample, seqname, read_key, n_hits, start_pos,
+         unnest(regexp_extract_all(cigar, '\d+[MIDNSHP=X]')) AS op,
+         unnest(generate_series(1, len(regexp_extract_all(cigar, '\d+[MIDNSHP=X]')))) AS k
+  FROM aln
+),
+typed AS (SELECT *, CAST(left(op, length(op) - 1) AS BIGINT) AS l, right(op, 1) AS t FROM ops),
+placed AS (
+  SELECT *,
+         start_pos + coalesce(sum(CASE WHEN t IN ('M', 'N', 'D', '=', 'X') THEN l ELSE 0 END)
+           OVER (PARTITION BY aid ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ref_start,
+         coalesce(sum(CASE WHEN t IN ('M', '=', 'X') THEN l ELSE 0 END)
+           OVER (PARTITION BY aid ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS m_before,
+         sum(CASE WHEN t IN ('M', '=', 'X') THEN l ELSE 0 END) OVER (PARTITION BY aid) AS m_total
+  FROM typed
+)
+"""
+
+SPLICE_JUNCTIONS = "WITH " + CIGAR_STEPS + """
+SELECT sample, seqname, ref_start AS intron_start, ref_start + l - 1 AS intron_end,
+       CAST(count(DISTINCT read_key) FILTER (WHERE n_hits = 1) AS BIGINT) AS unique_reads,
+       CAST(count(DISTINCT read_key) FILTER (WHERE n_hits > 1) AS BIGINT) AS multi_reads,
+       CAST(max(least(m_before, m_total - m_before)) AS INTEGER) AS max_overhang
+FROM placed WHERE t = 'N' GROUP BY ALL
+"""
+
+READ_GENE_STEPS = CIGAR_STEPS + r""",
+blocks AS (
+  SELECT DISTINCT read_key, sample, seqname, ref_start AS b_start, ref_start + l - 1 AS b_end
+  FROM placed WHERE t IN ('M', '=', 'X') AND n_hits = 1
+),
+models AS (
+  SELECT DISTINCT seqname, feature, start_pos, end_pos,
+         regexp_extract(attributes, '(^|;)\s*gene_id\s+"([^"]*)"', 2) AS gene_id
+  FROM gene_models
+  WHERE NOT starts_with(seqname, '#') AND feature IN ('exon', 'gene')
+    AND regexp_matches(attributes, '(^|;)\s*gene_id\s+"')
+),
+hits AS (
+  SELECT DISTINCT b.read_key, CASE WHEN m.feature = 'exon' THEN 'exon' ELSE 'gene_body' END AS mode, b.sample, m.gene_id
+  FROM blocks b JOIN models m ON b.seqname = m.seqname AND b.b_start <= m.end_pos AND b.b_end >= m.start_pos
+),
+assigned AS (
+  SELECT read_key, mode, min(sample) AS sample, min(gene_id) AS gene_id FROM hits
+  GROUP BY read_key, mode HAVING count(DISTINCT gene_id) = 1
+)
+"""
+
+ASSIGN_READS_TO_GENES = "WITH " + READ_GENE_STEPS + "SELECT read_key, mode, sample, gene_id FROM assigned"
+
+COUNT_PLATE_READS = "WITH " + READ_GENE_STEPS + """,
+plates AS (SELECT sample_id AS sample, min(sample_plate) AS plate FROM plate_sheet GROUP BY sample_id)
+SELECT a.sample, p.plate, a.gene_id, CAST(count(DISTINCT a.read_key) AS BIGINT) AS n_reads
+FROM assigned a JOIN plates p USING (sample) WHERE a.mode = 'exon' GROUP BY ALL
+"""
+
 QUERIES = {
+    "filter_cells_and_genes": FILTER_CELLS_AND_GENES,
+    "normalize_log": NORMALIZE_LOG,
+    "filtered_sample_summary": FILTERED_SAMPLE_SUMMARY,
+    "qc_scatter_bins": QC_SCATTER_BINS,
+    "qc_distribution_table": QC_DISTRIBUTION_TABLE,
+    "filter_gene_models_by_genome": FILTER_GENE_MODELS_BY_GENOME,
+    "transcript_to_gene": TRANSCRIPT_TO_GENE,
+    "splice_junctions": SPLICE_JUNCTIONS,
+    "assign_reads_to_genes": ASSIGN_READS_TO_GENES,
+    "count_plate_reads": COUNT_PLATE_READS,
     "correct_barcodes": CORRECT_BARCODES,
     "count_umis": COUNT_UMIS,
     "call_cells": CALL_CELLS,
