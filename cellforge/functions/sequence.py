@@ -7,8 +7,12 @@ whole-stage code generation without Python workers.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 BASES = ("A", "C", "G", "T")
 
@@ -114,34 +118,40 @@ def cigar_junctions(cigar: Column, start: Column) -> Column:
     return F.aggregate(ops, init, step, lambda acc: acc["js"])
 
 
-def quality_trim_end(quals: Column, cutoff: int) -> Column:
+def _quality_trim_udf(cutoff: int, offset: int):
+    @F.pandas_udf(LongType())
+    def keep_length(qual: pd.Series) -> pd.Series:
+        n = len(qual)
+        lengths = qual.str.len().fillna(0).to_numpy(dtype=np.int64)
+        width = int(lengths.max()) if n else 0
+        if width == 0:
+            return pd.Series(lengths)
+        flat = np.frombuffer("".join(qual.fillna("").tolist()).encode("latin-1"), dtype=np.uint8).astype(np.int64)
+        rows = np.repeat(np.arange(n), lengths)
+        starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
+        from_3p = np.repeat(lengths, lengths) - 1 - (np.arange(flat.size) - starts)
+        # step of the running sum, 3' end first; past the 5' end every read stops
+        steps = np.full((n, width), -(10**9), dtype=np.int64)
+        steps[rows, from_3p] = cutoff - (flat - offset)
+        s = np.cumsum(steps, axis=1)
+        running = np.logical_not(np.logical_or.accumulate(s < 0, axis=1))
+        s = np.where(running, s, np.iinfo(np.int64).min)
+        best_col = s.argmax(axis=1)
+        best = s[np.arange(n), best_col]
+        return pd.Series(np.where(best > 0, lengths - 1 - best_col, lengths))
+
+    return keep_length
+
+
+def quality_trim_length(qual: Column, cutoff: int, offset: int = 33) -> Column:
     """Length to keep after 3' quality trimming (running-sum rule).
 
     Walking from the 3' end, ``s += cutoff - q``; stop when ``s < 0``; cut at
     the position where ``s`` was largest (keep everything if it never
-    exceeded 0).
+    exceeded 0).  Evaluated for a whole Arrow batch at once with cumulative
+    sums over a (reads x positions) array.
     """
-    n = F.size(quals)
-    idx = F.sequence(n - 1, F.lit(0), F.lit(-1))
-    init = F.struct(
-        F.lit(0).cast("long").alias("s"),
-        F.lit(0).cast("long").alias("best"),
-        n.cast("long").alias("keep"),
-        F.lit(False).alias("stopped"),
-    )
-
-    def step(acc, i):
-        s = acc["s"] + (F.lit(cutoff) - F.element_at(quals, i + 1))
-        stop_now = acc["stopped"] | (s < 0)
-        better = (~stop_now) & (s > acc["best"])
-        return F.struct(
-            F.when(acc["stopped"], acc["s"]).otherwise(s).cast("long").alias("s"),
-            F.when(better, s).otherwise(acc["best"]).cast("long").alias("best"),
-            F.when(better, i.cast("long")).otherwise(acc["keep"]).alias("keep"),
-            stop_now.alias("stopped"),
-        )
-
-    return F.when(n > 0, F.aggregate(idx, init, step, lambda acc: acc["keep"])).otherwise(F.lit(0).cast("long"))
+    return _quality_trim_udf(cutoff, offset)(qual)
 
 
 def adapter_suffix_start(seq: Column, adapter: str) -> Column:

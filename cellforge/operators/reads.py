@@ -22,7 +22,7 @@ from cellforge.functions.sequence import (
     cigar_junctions,
     mean_of,
     phred_scores,
-    quality_trim_end,
+    quality_trim_length,
 )
 
 # adapter sequence read through at 3' ends of the reads of this chemistry
@@ -147,7 +147,7 @@ def trim_reads(
     """
     ok = reads.where(F.length("qual") == F.length("seq"))
     is_barcode_read = (F.col("mate") == 1) & (F.length("seq") == barcode_read_length)
-    keep_q = F.when(is_barcode_read, F.length("seq").cast("long")).otherwise(quality_trim_end(phred_scores(F.col("qual")), q))
+    keep_q = F.when(is_barcode_read, F.length("seq").cast("long")).otherwise(quality_trim_length(F.col("qual"), q))
     t = ok.withColumn("_k", keep_q).withColumn("_seq1", F.substring("seq", F.lit(1), F.col("_k").cast("int")))
     t = t.withColumn("_a", adapter_suffix_start(F.col("_seq1"), adapter))
     t = t.select(
@@ -158,12 +158,14 @@ def trim_reads(
         F.substring("qual", F.lit(1), F.col("_a")).alias("qual"),
         (F.length("seq") - F.col("_a")).alias("trimmed_bases"),
     )
-    pair_ok = t.groupBy("read_key").agg(
-        F.count_if(F.col("mate") == 1).alias("_m1"),
-        F.count_if(F.col("mate") == 2).alias("_m2"),
-        F.min(F.length("seq")).alias("_minlen"),
-    ).where((F.col("_m1") >= 1) & (F.col("_m2") >= 1) & (F.col("_minlen") >= min_len))
-    return t.join(pair_ok.select("read_key"), "read_key", "left_semi")
+    # a pair holds at most a few records, so a window keyed by read_key is small
+    pair = Window.partitionBy("read_key")
+    t = (
+        t.withColumn("_m1", F.max((F.col("mate") == 1).cast("int")).over(pair))
+        .withColumn("_m2", F.max((F.col("mate") == 2).cast("int")).over(pair))
+        .withColumn("_minlen", F.min(F.length("seq")).over(pair))
+    )
+    return t.where((F.col("_m1") == 1) & (F.col("_m2") == 1) & (F.col("_minlen") >= min_len)).drop("_m1", "_m2", "_minlen")
 
 
 def trim_report(reads: DataFrame, trimmed: DataFrame) -> DataFrame:
