@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cellforge.functions.columns import cell_id
 from cellforge.functions.ranking import rank_within
 from cellforge.functions.sequence import BASES
+from cellforge.session import cut_lineage
 
 RECORD_KEYS = ["sample", "barcode", "umi", "gene_key", "n_reads", "lane", "ingested_at"]
 
@@ -32,7 +33,8 @@ def correct_barcodes(records: DataFrame, whitelist: DataFrame) -> DataFrame:
     ``exact``, ``corrected`` (exactly one whitelist barcode at Hamming
     distance 1), ``ambiguous`` (several) or ``invalid`` (none).
     """
-    observed = records.groupBy("sample", "barcode").agg(F.count(F.lit(1)).alias("n_records"))
+    # one pass over the records; the rest works on the much smaller barcode table
+    observed = cut_lineage(records.groupBy("sample", "barcode").agg(F.count(F.lit(1)).alias("n_records")), "observed_barcodes")
     wl = whitelist.select(F.col("barcode").alias("_wl")).distinct()
     distinct_bc = observed.select("barcode").distinct()
     exact = distinct_bc.join(wl, distinct_bc.barcode == wl._wl, "left_semi")
