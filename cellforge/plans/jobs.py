@@ -383,6 +383,12 @@ def trim_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.trim_reads(load_table(spark, data_dir, "fastq_records")).drop("trimmed_bases")
 
 
+def trim_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per read file: records kept and dropped by trimming, and bases cut from the kept records."""
+    raw = load_table(spark, data_dir, "fastq_records")
+    return reads.trim_report(raw, reads.trim_reads(raw))
+
+
 def assign_reads_to_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.assign_reads_to_genes(load_table(spark, data_dir, "alignments"), load_table(spark, data_dir, "gene_models"))
 
