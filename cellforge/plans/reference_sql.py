@@ -511,7 +511,52 @@ SELECT a.sample, p.plate, a.gene_id, CAST(count(DISTINCT a.read_key) AS BIGINT)
 FROM assigned a JOIN plates p USING (sample) WHERE a.mode = 'exon' GROUP BY ALL
 """
 
+
+GROUP_TRIMEAN_EXPRESSION = "WITH " + FILTER_STEPS + r""",
+tot AS (SELECT cell_id, sum(value) AS t FROM filtered GROUP BY cell_id),
+norm AS (
+  SELECT f.cell_id, f.gene_key, ln(1 + f.value * 10000 / tot.t) AS value FROM filtered f JOIN tot USING (cell_id)
+),
+lab AS (SELECT DISTINCT sample, barcode, cell_type FROM cell_labels WHERE cell_type IS NOT NULL),
+labelled AS (
+  SELECT DISTINCT n.cell_id, l.cell_type AS grp
+  FROM (SELECT DISTINCT cell_id, sample FROM filtered) n
+  JOIN lab l ON l.sample = n.sample AND l.barcode || '_' || l.sample = n.cell_id
+),
+symbols AS (
+  SELECT ligand AS symbol FROM lr_pairs
+  UNION SELECT unnest(string_split(receptor, '_')) FROM lr_pairs
+),
+signalling AS (SELECT DISTINCT gene_key FROM features WHERE gene_symbol IN (SELECT symbol FROM symbols WHERE symbol <> '')),
+grid AS (SELECT c.cell_id, c.grp, g.gene_key FROM labelled c, signalling g),
+vals AS (
+  SELECT grid.grp, grid.gene_key, coalesce(norm.value, 0) AS v
+  FROM grid LEFT JOIN norm ON norm.cell_id = grid.cell_id AND norm.gene_key = grid.gene_key
+)
+SELECT grp AS "group", gene_key,
+       (quantile_cont(v, 0.25) + 2 * quantile_cont(v, 0.5) + quantile_cont(v, 0.75)) / 4 AS trimean,
+       CAST(count(*) AS BIGINT) AS n_cells
+FROM vals GROUP BY grp, gene_key
+"""
+
+CLUSTER_BATCH_PROPORTIONS = "WITH " + COUNTING_STEPS + """,
+lab AS (
+  SELECT sample, barcode, coalesce(cell_type, 'unlabelled') AS grp
+  FROM (SELECT DISTINCT sample, barcode, cell_type FROM cell_labels)
+),
+labelled AS (SELECT c.sample, l.grp FROM calls c JOIN lab l USING (sample, barcode) WHERE c.is_cell),
+per AS (SELECT sample, grp, count(*) AS k FROM labelled GROUP BY sample, grp),
+tot AS (SELECT sample, count(*) AS t FROM labelled GROUP BY sample)
+SELECT s.sample, g.grp AS "group", CAST(coalesce(per.k, 0) AS BIGINT) AS n_cells, coalesce(per.k, 0) / tot.t AS proportion
+FROM (SELECT DISTINCT sample FROM labelled) s
+CROSS JOIN (SELECT DISTINCT grp FROM labelled) g
+LEFT JOIN per ON per.sample = s.sample AND per.grp = g.grp
+JOIN tot ON tot.sample = s.sample
+"""
+
 QUERIES = {
+    "group_trimean_expression": GROUP_TRIMEAN_EXPRESSION,
+    "cluster_batch_proportions": CLUSTER_BATCH_PROPORTIONS,
     "filter_cells_and_genes": FILTER_CELLS_AND_GENES,
     "normalize_log": NORMALIZE_LOG,
     "filtered_sample_summary": FILTERED_SAMPLE_SUMMARY,

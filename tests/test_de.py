@@ -110,3 +110,26 @@ def test_wilcoxon_vs_rest(spark, matrix):
             assert r["score"] == pytest.approx(z, rel=1e-9, abs=1e-12)
             assert r["pval"] == pytest.approx(normal_two_sided_p(np.array([z]))[0], rel=1e-6)
     _check_ranks(rows)
+
+
+def test_one_sided_ranksum_with_tie_correction(spark, matrix):
+    from cellforge.functions.stats import normal_upper_p
+
+    dense, groups = matrix
+    values, cells = _frames(spark, dense, groups)
+    got = {(r["group"], r["gene_key"]): r for r in de.one_sided_ranksum(values, cells).collect()}
+    n = len(groups)
+    for grp in ["A", "B", "C"]:
+        n1 = int((groups == grp).sum())
+        n2 = n - n1
+        for g in range(dense.shape[1]):
+            if not dense[:, g].any():
+                continue
+            x = dense[:, g]
+            ranks = _average_ranks(x)
+            _, ties = np.unique(x, return_counts=True)
+            var = n1 * n2 / 12 * ((n + 1) - (ties**3 - ties).sum() / (n * (n - 1)))
+            z = (ranks[groups == grp].sum() - n1 * (n + 1) / 2) / math.sqrt(var)
+            r = got[(grp, g)]
+            assert r["score"] == pytest.approx(z, rel=1e-9, abs=1e-12)
+            assert r["pval"] == pytest.approx(normal_upper_p(np.array([z]))[0], rel=1e-6)
