@@ -2,20 +2,25 @@
 
 Records arrive in ingest batches (by ``ingested_at``).  Structured Streaming
 reads the batches from a landing folder in arrival order and a
-``foreachBatch`` sink merges each one into stored tables:
+``foreachBatch`` sink merges each one into stored tables, all partitioned
+by sample:
 
 * ``seen``    -- distinct records received so far (exact repeats count once,
                  even across batches);
 * ``reads``   -- reads per (sample, corrected barcode, umi, gene);
 * ``matrix``  -- UMI counts per (sample, barcode, gene).
 
-For every (sample, barcode, umi) touched by a batch the winning gene is
-resolved again from all its reads, so a late record can move a UMI to
-another gene or drop it on a tie; the difference between the old and new
-assignments is applied to the matrix and rows that fall to zero are
-removed.  Each committed batch is recorded in a log next to the tables;
-a batch delivered again after a restart finds itself in the log and
-changes nothing.  Late records are never discarded (no watermark).
+A batch only touches the samples it carries.  For every (sample, barcode,
+umi) in the batch the winning gene is resolved again from all its reads, so
+a late record can move a UMI to another gene or drop it on a tie; the
+difference between the old and new assignments is applied to the matrix
+and rows that fall to zero are removed.  The new contents of the touched
+samples are first written to a staging folder and logged as staged, then
+they replace those sample partitions of the stored tables (dynamic
+partition overwrite) and the batch is logged as committed.  A batch
+delivered again after a restart either finds itself committed and changes
+nothing, or finds its staged result and applies it again, which gives the
+same tables.  Late records are never discarded (no watermark).
 """
 
 from __future__ import annotations
@@ -25,53 +30,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellforge.operators.counting import RECORD_KEYS, correct_barcodes
-from cellforge.session import list_folder, scratch_path
+from cellforge.session import collect_bounded, list_folder, scratch_path
 
 # Files taken per micro-batch; every micro-batch leaves the stored matrix
 # equal to the counts over all records received so far.
 FILES_PER_TRIGGER = 64
+# Most samples one micro-batch may carry (their names are collected to choose partitions).
+SAMPLES_PER_BATCH = 100_000
+
+SCHEMAS = {
+    "seen": "sample string, barcode string, umi string, gene_key long, n_reads int, lane int, ingested_at timestamp_ntz",
+    "reads": "sample string, barcode string, umi string, gene_key long, reads long",
+    "matrix": "sample string, barcode string, gene_key long, umi_count long",
+}
 
 
 class CountStore:
-    """Stored tables of the incremental count matrix with a batch log."""
+    """Stored tables of the incremental count matrix, partitioned by sample, with a batch log."""
 
     def __init__(self, spark: SparkSession, root: str, whitelist: DataFrame):
         self.spark = spark
         self.root = root
         self.whitelist = whitelist
 
-    def _path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:06d}"
+    def _log(self, kind: str) -> list[int]:
+        names = list_folder(self.spark, f"{self.root}/log")
+        return sorted(int(d.split("=")[1]) for d in names if d.startswith(f"{kind}="))
 
     def committed(self) -> list[int]:
-        names = list_folder(self.spark, f"{self.root}/log")
-        return sorted(int(d.split("=")[1]) for d in names if d.startswith("batch="))
+        return self._log("batch")
+
+    def _mark(self, kind: str, batch_id: int) -> None:
+        self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").json(
+            f"{self.root}/log/{kind}={batch_id}"
+        )
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        done = self.committed()
-        if not done:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._path(name, done[-1]))
+    def _read(self, name: str, samples: list[str] | None = None) -> DataFrame:
+        path = f"{self.root}/live/{name}"
+        if not list_folder(self.spark, path):
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        df = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        df = df.select(*[f.name for f in self.spark.createDataFrame([], SCHEMAS[name]).schema.fields])
+        return df if samples is None else df.where(F.col("sample").isin(samples))
 
     def seen(self) -> DataFrame:
-        return self._read("seen", "sample string, barcode string, umi string, gene_key long, n_reads int, lane int, ingested_at timestamp")
+        return self._read("seen")
 
     def reads(self) -> DataFrame:
-        return self._read("reads", "sample string, barcode string, umi string, gene_key long, reads long")
+        return self._read("reads")
 
     def matrix(self) -> DataFrame:
-        return self._read("matrix", "sample string, barcode string, gene_key long, umi_count long")
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.committed():
-            return
-        seen = self.seen()
-        new = batch.select(*RECORD_KEYS).dropDuplicates().join(seen, RECORD_KEYS, "left_anti")
+        # rows with count 0 only mark a sample whose matrix became empty
+        return self._read("matrix").where(F.col("umi_count") > 0)
+
+    def _stage(self, batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*RECORD_KEYS).dropDuplicates()
+        samples = [r["sample"] for r in collect_bounded(new.select("sample").distinct(), SAMPLES_PER_BATCH, "batch samples")]
+        seen = self._read("seen", samples)
+        new = new.join(seen, RECORD_KEYS, "left_anti")
         corr = correct_barcodes(new, self.whitelist).where(F.col("corrected").isNotNull())
         fixed = new.join(corr.select("sample", "barcode", "corrected"), ["sample", "barcode"]).groupBy(
             "sample", F.col("corrected").alias("barcode"), "umi", "gene_key"
         ).agg(F.sum("n_reads").cast("long").alias("reads"))
-        old_reads = self.reads()
+        old_reads = self._read("reads", samples)
         touched = fixed.select("sample", "barcode", "umi").distinct()
         merged = old_reads.unionByName(fixed).groupBy("sample", "barcode", "umi", "gene_key").agg(F.sum("reads").alias("reads"))
 
@@ -88,7 +109,8 @@ class CountStore:
         after = winners(merged).withColumn("d", F.lit(1))
         delta = before.unionByName(after).groupBy("sample", "barcode", "gene_key").agg(F.sum("d").cast("long").alias("d"))
         matrix = (
-            self.matrix()
+            self._read("matrix", samples)
+            .where(F.col("umi_count") > 0)
             .join(delta, ["sample", "barcode", "gene_key"], "full")
             .select(
                 "sample", "barcode", "gene_key",
@@ -96,11 +118,34 @@ class CountStore:
             )
             .where(F.col("umi_count") > 0)
         )
-        all_seen = seen.unionByName(new)
-        all_seen.write.mode("overwrite").parquet(self._path("seen", batch_id))
-        merged.write.mode("overwrite").parquet(self._path("reads", batch_id))
-        matrix.write.mode("overwrite").parquet(self._path("matrix", batch_id))
-        self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").json(f"{self.root}/log/batch={batch_id}")
+        # a touched sample left without rows keeps one count-0 marker row so its partition is replaced
+        markers = self.spark.createDataFrame([(s,) for s in samples], "sample string").join(
+            matrix.select("sample").distinct(), "sample", "left_anti"
+        ).select("sample", F.lit(None).cast("string").alias("barcode"), F.lit(None).cast("long").alias("gene_key"), F.lit(0).cast("long").alias("umi_count"))
+        stage = f"{self.root}/staged/batch={batch_id}"
+        seen.unionByName(new).write.mode("overwrite").partitionBy("sample").parquet(f"{stage}/seen")
+        merged.write.mode("overwrite").partitionBy("sample").parquet(f"{stage}/reads")
+        matrix.unionByName(markers).write.mode("overwrite").partitionBy("sample").parquet(f"{stage}/matrix")
+        self._mark("staged", batch_id)
+
+    def _apply(self, batch_id: int) -> None:
+        stage = f"{self.root}/staged/batch={batch_id}"
+        for name in ("seen", "reads", "matrix"):
+            staged = self.spark.read.schema(SCHEMAS[name]).parquet(f"{stage}/{name}")
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("sample")
+                .parquet(f"{self.root}/live/{name}")
+            )
+        self._mark("batch", batch_id)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id in self.committed():
+            return
+        if batch_id not in self._log("staged"):
+            self._stage(batch, batch_id)
+        self._apply(batch_id)
 
 
 def run_count_stream(
