@@ -554,7 +554,81 @@ LEFT JOIN per ON per.sample = s.sample AND per.grp = g.grp
 JOIN tot ON tot.sample = s.sample
 """
 
+
+FASTQ_QUALITY_BY_POSITION = """
+WITH r AS (SELECT file_name, seq, qual, least(length(seq), length(qual)) AS n FROM fastq_records),
+pos AS (SELECT file_name, seq, qual, unnest(generate_series(1, n)) AS position FROM r WHERE n > 0),
+b AS (
+  SELECT file_name, position, ascii(substr(qual, position, 1)) - 33 AS q, upper(substr(seq, position, 1)) AS base
+  FROM pos
+)
+SELECT file_name, CAST(position AS INTEGER) AS position, CAST(count(*) AS BIGINT) AS n_bases, avg(q) AS mean_q,
+       quantile_cont(q, 0.5) AS median_q, quantile_cont(q, 0.25) AS q25, quantile_cont(q, 0.75) AS q75,
+       avg(CASE WHEN base = 'A' THEN 1.0 ELSE 0.0 END) AS frac_a, avg(CASE WHEN base = 'C' THEN 1.0 ELSE 0.0 END) AS frac_c,
+       avg(CASE WHEN base = 'G' THEN 1.0 ELSE 0.0 END) AS frac_g, avg(CASE WHEN base = 'T' THEN 1.0 ELSE 0.0 END) AS frac_t,
+       avg(CASE WHEN base = 'N' THEN 1.0 ELSE 0.0 END) AS frac_n
+FROM b GROUP BY file_name, position
+"""
+
+EXTRACT_TRANSCRIPT_SEQUENCES = r"""
+WITH contigs AS (SELECT regexp_extract(header, '^>(\S+)', 1) AS contig, sequence FROM genome_contigs),
+lines AS (
+  SELECT DISTINCT * FROM gene_models
+  WHERE NOT starts_with(seqname, '#') AND feature = 'exon' AND start_pos IS NOT NULL AND end_pos IS NOT NULL
+),
+ex AS (
+  SELECT regexp_extract(attributes, '(^|;)\s*transcript_id\s+"([^"]*)"', 2) AS transcript_id,
+         regexp_extract(attributes, '(^|;)\s*gene_id\s+"([^"]*)"', 2) AS gene_id,
+         seqname, strand, start_pos, end_pos
+  FROM lines WHERE regexp_matches(attributes, '(^|;)\s*transcript_id\s+"')
+),
+pieces AS (
+  SELECT ex.*, substr(c.sequence, CAST(ex.start_pos AS BIGINT), CAST(ex.end_pos - ex.start_pos + 1 AS BIGINT)) AS piece
+  FROM ex JOIN contigs c ON c.contig = ex.seqname
+),
+tx AS (
+  SELECT transcript_id, min(gene_id) AS gene_id, min(seqname) AS seqname, min(strand) AS strand,
+         string_agg(piece, '' ORDER BY start_pos, end_pos, seqname) AS s
+  FROM pieces GROUP BY transcript_id
+)
+SELECT transcript_id, gene_id, seqname, strand,
+       CASE WHEN strand = '-' THEN translate(reverse(s), 'ACGTacgt', 'TGCAtgca') ELSE s END AS sequence,
+       CAST(length(s) AS BIGINT) AS length
+FROM tx
+"""
+
+MULTI_SAMPLE_METRICS = "WITH " + COUNTING_STEPS + """,
+samples AS (
+  SELECT sample FROM sample_sheet UNION SELECT sample FROM fastq_records UNION SELECT sample FROM umi_records
+),
+fq AS (
+  SELECT sample, CAST(count(*) AS BIGINT) AS n_reads_fastq,
+         avg(list_avg(list_transform(string_split(qual, ''), lambda c: ascii(c) - 33))) AS mean_read_q
+  FROM fastq_records WHERE mate = 1 GROUP BY sample
+),
+qz AS (
+  SELECT sample, CAST(sum(umi_count) AS BIGINT) AS n_umis FROM counts GROUP BY sample
+),
+qc AS (
+  SELECT sample, CAST(count(*) FILTER (WHERE is_cell) AS BIGINT) AS n_cells,
+         median(total) FILTER (WHERE is_cell) AS median_umis_per_cell
+  FROM calls GROUP BY sample
+),
+sq AS (
+  SELECT sample, median(n_genes_by_counts) AS median_genes_per_cell,
+         median(100 * total_counts_mt / total_counts) AS median_pct_mt
+  FROM cell_qc GROUP BY sample
+)
+SELECT s.sample, fq.n_reads_fastq, fq.mean_read_q, coalesce(qc.n_cells, CASE WHEN qz.sample IS NOT NULL THEN 0 END) AS n_cells,
+       qz.n_umis, qc.median_umis_per_cell, sq.median_genes_per_cell, sq.median_pct_mt
+FROM samples s LEFT JOIN fq USING (sample) LEFT JOIN qz USING (sample) LEFT JOIN qc USING (sample)
+LEFT JOIN sq USING (sample)
+"""
+
 QUERIES = {
+    "fastq_quality_by_position": FASTQ_QUALITY_BY_POSITION,
+    "extract_transcript_sequences": EXTRACT_TRANSCRIPT_SEQUENCES,
+    "multi_sample_metrics": MULTI_SAMPLE_METRICS,
     "group_trimean_expression": GROUP_TRIMEAN_EXPRESSION,
     "cluster_batch_proportions": CLUSTER_BATCH_PROPORTIONS,
     "filter_cells_and_genes": FILTER_CELLS_AND_GENES,
