@@ -625,7 +625,59 @@ FROM samples s LEFT JOIN fq USING (sample) LEFT JOIN qz USING (sample) LEFT JOIN
 LEFT JOIN sq USING (sample)
 """
 
+
+COVERAGE_RUNS = "WITH " + CIGAR_STEPS + """,
+blocks AS (SELECT sample, seqname, ref_start AS s, ref_start + l - 1 AS e FROM placed WHERE t IN ('M', '=', 'X')),
+events AS (
+  SELECT sample, seqname, s AS pos, 1 AS d FROM blocks
+  UNION ALL SELECT sample, seqname, e + 1, -1 FROM blocks
+),
+net AS (SELECT sample, seqname, pos, sum(d) AS d FROM events GROUP BY sample, seqname, pos HAVING sum(d) <> 0),
+runs AS (
+  SELECT sample, seqname, pos, sum(d) OVER (PARTITION BY sample, seqname ORDER BY pos) AS depth,
+         lead(pos) OVER (PARTITION BY sample, seqname ORDER BY pos) AS next_pos
+  FROM net
+)
+SELECT sample, seqname, CAST(pos AS BIGINT) AS start_pos, CAST(next_pos - 1 AS BIGINT) AS end_pos,
+       CAST(depth AS BIGINT) AS depth
+FROM runs WHERE depth > 0
+"""
+
+EXPORT_COUNT_MATRIX = "WITH " + COUNTING_STEPS + """,
+bidx AS (
+  SELECT sample, barcode, row_number() OVER (PARTITION BY sample ORDER BY barcode) AS bi,
+         count(*) OVER (PARTITION BY sample) AS nb
+  FROM calls WHERE is_cell
+),
+fidx AS (SELECT *, row_number() OVER (ORDER BY gene_ref) AS gi FROM features),
+ent AS (
+  SELECT c.sample, b.bi, f.gi, c.umi_count,
+         row_number() OVER (PARTITION BY c.sample ORDER BY b.bi, f.gi) AS ei
+  FROM counts c JOIN bidx b USING (sample, barcode) JOIN fidx f USING (gene_key)
+),
+hdr AS (
+  SELECT b.sample, any_value(b.nb) AS nb, (SELECT count(*) FROM ent e WHERE e.sample = b.sample) AS ne
+  FROM bidx b GROUP BY b.sample
+),
+lines AS (
+  SELECT sample, 'matrix.mtx' AS file_name, 1 AS line_no, '%%MatrixMarket matrix coordinate integer general' AS line FROM hdr
+  UNION ALL
+  SELECT sample, 'matrix.mtx', 2, CAST((SELECT count(*) FROM features) AS VARCHAR) || ' ' || CAST(nb AS VARCHAR) || ' ' || CAST(ne AS VARCHAR)
+  FROM hdr
+  UNION ALL
+  SELECT sample, 'matrix.mtx', ei + 2, CAST(gi AS VARCHAR) || ' ' || CAST(bi AS VARCHAR) || ' ' || CAST(umi_count AS VARCHAR) FROM ent
+  UNION ALL
+  SELECT sample, 'barcodes.tsv', bi, barcode FROM bidx
+  UNION ALL
+  SELECT h.sample, 'features.tsv', f.gi, f.gene_ref || chr(9) || coalesce(f.gene_symbol, f.gene_ref) || chr(9) || f.feature_type
+  FROM hdr h, fidx f
+)
+SELECT sample, file_name, CAST(line_no AS BIGINT) AS line_no, line FROM lines
+"""
+
 QUERIES = {
+    "coverage_runs": COVERAGE_RUNS,
+    "export_count_matrix": EXPORT_COUNT_MATRIX,
     "fastq_quality_by_position": FASTQ_QUALITY_BY_POSITION,
     "extract_transcript_sequences": EXTRACT_TRANSCRIPT_SEQUENCES,
     "multi_sample_metrics": MULTI_SAMPLE_METRICS,
