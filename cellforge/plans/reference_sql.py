@@ -675,7 +675,16 @@ lines AS (
 SELECT sample, file_name, CAST(line_no AS BIGINT) AS line_no, line FROM lines
 """
 
+
+# Rows equal in every sort key may take their consecutive positions in any order.
+SORT_ALIGNMENTS_BY_COORDINATE = """
+SELECT sample, CAST(row_number() OVER (PARTITION BY sample ORDER BY seqname, start_pos, end_pos, read_key, cigar) AS BIGINT) AS ord,
+       read_key, seqname, start_pos, end_pos, strand, cigar, mapq, n_hits
+FROM alignments
+"""
+
 QUERIES = {
+    "sort_alignments_by_coordinate": SORT_ALIGNMENTS_BY_COORDINATE,
     "coverage_runs": COVERAGE_RUNS,
     "export_count_matrix": EXPORT_COUNT_MATRIX,
     "fastq_quality_by_position": FASTQ_QUALITY_BY_POSITION,
