@@ -67,3 +67,52 @@ def test_label_transfer_matches_brute_force(spark, data_dir, embedding):
         best = min(votes, key=lambda lab: (-votes[lab], lab))
         assert got[q][0] == best
         assert math.isclose(got[q][1], votes[best] / len(order))
+
+
+def test_top_markers_follow_the_ttest_table(spark, data_dir):
+    de = jobs.de_ttest(spark, data_dir).toPandas()
+    feats = spark.read.parquet(f"{data_dir}/features.parquet").toPandas().set_index("gene_key")
+    sig = de[(de.pval_adj < 0.05) & (de.lfc > 0)].sort_values(["group", "rank"])
+    expected = set()
+    for g, rows in sig.groupby("group"):
+        for pos, gk in enumerate(rows.gene_key.head(3), start=1):
+            sym = feats.loc[gk, "gene_symbol"]
+            expected.add((g, pos, int(gk), sym if isinstance(sym, str) else feats.loc[gk, "gene_ref"]))
+    got = {(r["group"], r["position"], r["gene_key"], r["gene_symbol"]) for r in jobs.top_markers(spark, data_dir).collect()}
+    assert got == expected
+
+
+def test_group_distance_from_centroids(spark, data_dir, embedding):
+    labels = {r["cell_id"]: r["cell_type"] for r in pipeline_for(spark, data_dir).labels.collect() if r["cell_type"] is not None}
+    groups = sorted({labels[c] for c in embedding if c in labels})
+    cent = {g: np.mean([embedding[c] for c in embedding if labels.get(c) == g], axis=0) for g in groups}
+    got = {(r["group_a"], r["group_b"]): (r["correlation"], r["distance"]) for r in jobs.group_distance(spark, data_dir).collect()}
+    assert set(got) == {(a, b) for a in groups for b in groups}
+    for (a, b), (corr, dist) in got.items():
+        expected = float(np.corrcoef(cent[a], cent[b])[0, 1])
+        assert corr == pytest.approx(expected, abs=1e-9) and dist == pytest.approx(1 - expected, abs=1e-9)
+
+
+def test_dotplot_from_values(spark, data_dir):
+    markers = {r["gene_key"] for r in jobs.top_markers(spark, data_dir).collect()}
+    groups = {r["group"] for r in jobs.de_ttest(spark, data_dir).select("group").distinct().collect()}
+    p = pipeline_for(spark, data_dir)
+    cells = {r["cell_id"]: r["group"] for r in p.de_cells.collect() if r["group"] in groups}
+    vals = {}
+    for r in p.de_values.collect():
+        if r["cell_id"] in cells and r["gene_key"] in markers:
+            vals[(r["cell_id"], r["gene_key"])] = r["value"]
+    got = {(r["group"], r["gene_key"]): r for r in jobs.dotplot_table(spark, data_dir).collect()}
+    assert set(got) == {(g, m) for g in groups for m in markers}
+    for m in markers:
+        means = {}
+        for g in groups:
+            members = [c for c, cg in cells.items() if cg == g]
+            xs = np.array([vals.get((c, m), 0.0) for c in members])
+            means[g] = xs.mean()
+            assert got[(g, m)]["mean_expr"] == pytest.approx(xs.mean(), abs=1e-12)
+            assert got[(g, m)]["frac_expr"] == pytest.approx((xs > 0).mean(), abs=1e-12)
+        lo, hi = min(means.values()), max(means.values())
+        for g in groups:
+            exp = 0.0 if hi == lo else (means[g] - lo) / (hi - lo)
+            assert got[(g, m)]["scaled_mean"] == pytest.approx(exp, abs=1e-9)
