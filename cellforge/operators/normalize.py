@@ -172,10 +172,16 @@ class HvgSpace:
         )
 
     def explode(self, dense: DataFrame, vec: str, out: str, keep=("cell_id",)) -> DataFrame:
-        """Long form (cell, gene_key, value) of a dense vector column."""
-        keys = self.keys_column()
-        return dense.select(*keep, F.posexplode(vec).alias("_i", out)).select(
-            *keep, F.element_at(keys, F.col("_i") + 1).alias("gene_key"), out
+        """Long form (cell, gene_key, value) of a dense vector column.
+
+        Positions are mapped to gene keys by a broadcast join with the index
+        table (one row per selected gene, at most ``HVG_LIMIT`` rows).
+        """
+        index = dense.sparkSession.createDataFrame(
+            [(i, int(k)) for i, k in enumerate(self.gene_keys)], "_i int, gene_key long"
+        )
+        return dense.select(*keep, F.posexplode(vec).alias("_i", out)).join(F.broadcast(index), "_i").select(
+            *keep, "gene_key", out
         )
 
 

@@ -116,3 +116,23 @@ def test_dotplot_from_values(spark, data_dir):
         for g in groups:
             exp = 0.0 if hi == lo else (means[g] - lo) / (hi - lo)
             assert got[(g, m)]["scaled_mean"] == pytest.approx(exp, abs=1e-9)
+
+
+def test_regressed_residuals_are_least_squares(spark, data_dir):
+    p = pipeline_for(spark, data_dir)
+    genes = p.space.gene_keys
+    col = {g: i for i, g in enumerate(genes)}
+    cov = p.covariates.toPandas().sort_values("cell_id").reset_index(drop=True)
+    row = {c: i for i, c in enumerate(cov["cell_id"])}
+    y = np.zeros((len(cov), len(genes)))
+    for r in p.norm.select("cell_id", "gene_key", "value").collect():
+        if r["gene_key"] in col and r["cell_id"] in row:
+            y[row[r["cell_id"]], col[r["gene_key"]]] = r["value"]
+    x = np.column_stack([np.ones(len(cov)), cov["total_counts"].to_numpy(float), cov["pct_counts_mt"].to_numpy(float)])
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    expected = y - x @ beta
+    got = np.full_like(expected, np.nan)
+    for r in jobs.regress_out_covariates(spark, data_dir).collect():
+        got[row[r["cell_id"]], col[r["gene_key"]]] = r["residual"]
+    assert not np.isnan(got).any()
+    assert np.allclose(got, expected, atol=1e-6 * max(1.0, np.abs(expected).max()))
