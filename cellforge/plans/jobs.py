@@ -96,7 +96,7 @@ def build_plate_samplesheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_gene_models_by_genome(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept, _ = ingest.filter_gene_models_by_genome(
+    kept, _, _ = ingest.filter_gene_models_by_genome(
         load_table(spark, data_dir, "gene_models"), load_table(spark, data_dir, "genome_contigs")
     )
     return kept

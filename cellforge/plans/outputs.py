@@ -78,9 +78,10 @@ class MatrixDimensionError(ValueError):
 def write_annotation_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Annotation lines on genome contigs with a log of kept and total lines, and the transcript map."""
     gene_models = load_table(spark, data_dir, "gene_models")
-    kept, log = ingest.filter_gene_models_by_genome(gene_models, load_table(spark, data_dir, "genome_contigs"))
+    kept, log, empty = ingest.filter_gene_models_by_genome(gene_models, load_table(spark, data_dir, "genome_contigs"))
     write_table(kept, f"{out_dir}/annotation/gene_models")
     write_table(log, f"{out_dir}/annotation/log")
+    write_table(empty, f"{out_dir}/annotation/contigs_without_lines")
     write_table(ingest.transcript_to_gene(gene_models), f"{out_dir}/annotation/transcript_to_gene")
 
 
