@@ -1,0 +1,44 @@
+"""Connected components of an undirected graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellforge.session import cut_lineage
+
+
+def _attach_to_smallest(links: DataFrame) -> DataFrame:
+    """For every ``u``, hang its partners ``v`` and ``u`` itself on the smallest of them."""
+    smallest = links.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return links.join(smallest, "u")
+
+
+def _larger_first(links: DataFrame) -> DataFrame:
+    return (
+        links.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    )
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links`` (u, v), with the smallest reachable node as root.
+
+    Alternates two steps until nothing changes: every node hangs its larger
+    partners, then its smaller ones, on its smallest partner.  The number of
+    steps grows with the logarithm of the component size.  Links to oneself
+    are ignored, repeated ones count once; no links give an empty table.
+    """
+    edges = cut_lineage(_larger_first(links), "links")
+    mark = None
+    while True:
+        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if seen == mark or not seen[0]:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
+                edges.select(F.col("v"), F.col("v")).distinct()
+            )
+        mark = seen
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _larger_first(_attach_to_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+        hung = _attach_to_smallest(large)
+        small = hung.select(F.col("v").alias("u"), F.col("m").alias("v")).union(hung.select("u", F.col("m").alias("v")))
+        edges = cut_lineage(_larger_first(small), "links")

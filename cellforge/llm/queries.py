@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.llm import quality_rules, sharding
+from cellforge.llm import near_duplicates, quality_rules, sharding
 from cellforge.session import load_table
 
 
@@ -31,3 +31,9 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates and whether it is the one kept."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "kept")
