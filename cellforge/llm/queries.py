@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.llm import near_duplicates, quality_rules, sharding
+from cellforge.llm import language_id, near_duplicates, packing, quality_rules, sharding
 from cellforge.session import load_table
 
 
@@ -37,3 +39,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates and whether it is the one kept."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, predicted from profiles that a quarter of the documents had no part in."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    profiles = language_id.learn(docs.filter(~held_out))
+    found = language_id.with_language(docs.select("doc_id", "text"), profiles)
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"), F.col("language.score").alias("score")
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document and its place in training sequences of at most 1024 tokens."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
