@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.llm import language_id, near_duplicates, packing, quality_rules, sharding
+from cellforge.llm import language_id, line_dedup, near_duplicates, packing, quality_rules, sharding
 from cellforge.session import load_table
 
 
@@ -56,3 +56,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document and its place in training sequences of at most 1024 tokens."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     return packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its text less the lines that repeat an earlier one, and how many went."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs)
