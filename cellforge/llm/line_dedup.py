@@ -8,9 +8,9 @@ banded edit distance that keeps one column of the band in the bits of a number.
 
 A line goes when an earlier line is equal or within ``edits`` edits; the
 earliest always stays.  To tell that, every line under a key is first compared
-with the earliest ones there, and only lines that this doesn't settle are
-compared with all others, so a large group of variants costs one comparison a
-line.
+with the earliest ones there, so a large group of variants costs one comparison
+a line.  Lines that this doesn't settle are compared with the others under their
+keys whose letter counts are near enough.
 
 Odd input: lines with fewer than ``least`` characters always stay, as do null
 texts.  Repeated rows and documents that share an id are told apart by their
@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellforge.session import cut_lineage
+from cellforge.session import cut_lineage, sized_broadcast
 
 EDITS, LEAST = 2, 20
 
@@ -74,7 +74,13 @@ def within_edits(left: Column, right: Column, edits: int = EDITS) -> Column:
     def distance(rows: Column, columns: Column) -> Column:
         numbered = F.transform(columns, lambda c, i: F.struct(c.alias("c"), i.alias("i")))
         start = F.struct(long(full >> edits << edits).alias("up"), long(0).alias("down"), F.lit(edits).alias("far"), long(1 << band - 2).alias("last"))
-        return F.aggregate(numbered, start, lambda state, x: column(rows, F.size(rows), state, x["c"], x["i"]))["far"]
+        size = F.size(rows)
+        beyond = 2 * edits + F.size(columns) - size  # from here the last row cannot come back within reach
+        return F.aggregate(
+            numbered,
+            start,
+            lambda state, x: F.when(state["far"] > beyond, state).otherwise(column(rows, size, state, x["c"], x["i"])),
+        )["far"]
 
     chars = lambda s: F.split(s, "")
     near = _bound(chars(left), lambda rows: _bound(chars(right), lambda columns: distance(rows, columns))) <= edits
@@ -83,51 +89,70 @@ def within_edits(left: Column, right: Column, edits: int = EDITS) -> Column:
     return F.when(apart, False).when(short, F.levenshtein(left, right) <= edits).otherwise(near)
 
 
-def _keys(line: Column, edits: int) -> Column:
-    """The line's index keys (``own``) and those it looks up, by segment and length of the indexed line."""
-    size = F.length(line)
+def _entries(lines: DataFrame, edits: int) -> DataFrame:
+    """(at, key, own): the keys under which each line is indexed (``own``), and those it looks up.
 
-    def key(i: int, shorter: int, shift: int) -> Column:
-        total = size - shorter
-        base, longer = F.floor(total / (edits + 1)), total % (edits + 1)
-        begin = base * i + F.greatest(longer - (edits + 1 - i), F.lit(0))
-        length = base + F.when(longer > edits - i, 1).otherwise(0)
-        return F.xxhash64(F.lit(i), total, line.substr((begin + shift + 1).cast("int"), length.cast("int")))
-
-    own = [F.struct(key(i, 0, 0).alias("key"), F.lit(True).alias("own")) for i in range(edits + 1)]
-    looked_up = [
-        F.struct(key(i, shorter, shift).alias("key"), F.lit(False).alias("own"))
-        for shorter in range(edits + 1)
-        for i in range(edits + 1)
+    A key holds a segment's number and text and the length of the indexed line.
+    """
+    parts = edits + 1
+    cases = [(i, 0, 0, True) for i in range(parts)] + [
+        (i, shorter, shift, False)
+        for shorter in range(parts)
+        for i in range(parts)
         for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1)
         if shorter or shift
     ]
-    return F.array(*own, *looked_up)
+    table = ", ".join(f"struct({i} as i, {shorter} as shorter, {shift} as shift, {own} as own)" for i, shorter, shift, own in cases)
+    return (
+        lines.select("at", "line", F.length("line").alias("size"), F.expr(f"inline(array({table}))"))
+        .withColumn("total", F.expr("size - shorter"))
+        .withColumn("begin", F.expr(f"cast(total div {parts} as int) * i + greatest(total % {parts} - ({parts} - i), 0)"))
+        .withColumn("length", F.expr(f"cast(total div {parts} as int) + if(total % {parts} > {edits} - i, 1, 0)"))
+        .select("at", F.expr("xxhash64(i, total, substring(line, begin + shift + 1, length))").alias("key"), "own")
+    )
+
+
+def _letter_counts(line: Column) -> Column:
+    """How often letters of each group occur; one edit changes these counts by two in all, at most."""
+    groups = ("a", "e", "i", "o", "u", "n", "t", "s", "r", "[hl]", "[dc]", "[mpg]", "[ ,.]")
+    return F.struct(*(F.regexp_count(line, F.lit(g)).alias(f"c{i}") for i, g in enumerate(groups)))
+
+
+def _counts_apart(left: str, right: str) -> str:
+    return " + ".join(f"abs({left}.c{i} - {right}.c{i})" for i in range(13))
 
 
 def repeats_of_earlier(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """(at) of each distinct line (at, line) that is within ``edits`` edits of a line with a smaller ``at``."""
-    entries = lines.select("at", F.inline(_keys(F.col("line"), edits)))
+    entries = _entries(lines, edits)
     first = lambda own: F.min(F.when(F.col("own") == own, F.col("at")))
     shared = entries.groupBy("key").agg(first(True).alias("a"), first(False).alias("b"), F.count("*").alias("n"))
     shared = cut_lineage(shared.filter("n > 1 and a is not null and (b is null or a <> b or n > 2)"), "shared")
     met = cut_lineage(entries.join(shared, "key"), "met")
+    texts = cut_lineage(
+        lines.join(sized_broadcast(cut_lineage(met.select("at").distinct(), "met-ids")), "at", "left_semi").withColumn("counts", _letter_counts(F.col("line"))), "met-lines"
+    )
 
     def settled(pairs: DataFrame) -> DataFrame:
         """The later line of each pair that is near enough."""
         pairs = pairs.filter("u <> v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-        texts = pairs.join(lines.select(F.col("at").alias("u"), F.col("line").alias("left")), "u").join(
-            lines.select(F.col("at").alias("v"), F.col("line").alias("right")), "v"
+        compared = (
+            pairs.join(texts.select(F.col("at").alias("u"), F.col("line").alias("left"), F.col("counts").alias("x")), "u")
+            .join(texts.select(F.col("at").alias("v"), F.col("line").alias("right"), F.col("counts").alias("y")), "v")
+            .filter(f"{_counts_apart('x', 'y')} <= {2 * edits}")
         )
-        return cut_lineage(texts.filter(within_edits(F.col("left"), F.col("right"), edits)).select(F.col("v").alias("at")).distinct(), "settled")
+        near = compared.filter(within_edits(F.col("left"), F.col("right"), edits))
+        return cut_lineage(near.select(F.col("v").alias("at")).distinct(), "settled")
 
     with_first = met.select(F.col("at").alias("u"), F.col("a").alias("v")).union(
         met.filter("own and b is not null").select("at", "b")
     )
     easy = settled(with_first)
-    open_ = met.join(easy, "at", "left_anti").select("key", F.col("at").alias("v"), F.col("own").alias("v_own"))
-    others = met.filter("at <> a and (b is null or at <> b)").select("key", F.col("at").alias("u"), "own")
-    rest = open_.join(others, "key").filter("u < v and (own or v_own)").select("u", "v")
+    counted = met.join(texts.select("at", "counts"), "at")
+    open_ = counted.join(easy, "at", "left_anti").select("key", F.col("at").alias("v"), F.col("own").alias("v_own"), F.col("counts").alias("y"))
+    others = counted.filter("at <> a and (b is null or at <> b)").select("key", F.col("at").alias("u"), "own", F.col("counts").alias("x"))
+    near_enough = f"u < v and (own or v_own) and {_counts_apart('x', 'y')} <= {2 * edits}"
+    rest = open_.join(others, "key").filter(near_enough).select("u", "v")
     return easy.union(settled(rest)).distinct()
 
 

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.llm import language_id, line_dedup, near_duplicates, packing, quality_rules, sharding
+from cellforge.llm import (
+    graded_quality,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    packing,
+    piece_tokenizer,
+    quality_rules,
+    sharding,
+    vector_search,
+)
 from cellforge.session import load_table
 
 
@@ -62,3 +72,37 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document with its text less the lines that repeat an earlier one, and how many went."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(docs)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    vectors = load_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest(vectors.filter("vec_id % 20 = 0"), vectors)
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's piece ids, and whether they decode to the same text."""
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = docs.withColumn("ids", piece_tokenizer.encode(F.col("text"), model))
+    restored = piece_tokenizer.decode(F.col("ids"), model)
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", restored.eqNullSafe(F.col("text")).alias("restored"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str, sample: int = 8000) -> DataFrame:
+    """Every document's expected grade: 0 poor, 1 readable but toxic, 2 good.
+
+    The model learns from about ``sample`` rated documents, none of them from
+    the quarter marked ``held_out``.
+    """
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
+    rated = load_table(spark, data_dir, "labels").filter(~held_out & F.col("quality").isNotNull()).select("doc_id", grade.alias("grade"))
+    share = min(1.0, sample / max(1, rated.count()))
+    chosen = docs.join(F.broadcast(rated.sample(share, seed=9)), "doc_id")
+    judged = graded_quality.with_quality(docs, graded_quality.learn(chosen))
+    good = F.element_at("quality.tails", -1)
+    return judged.select(
+        "doc_id", held_out.alias("held_out"), F.col("quality.grade").alias("grade"), good.alias("good"), (good >= 0.5).alias("kept")
+    )

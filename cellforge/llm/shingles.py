@@ -65,19 +65,22 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mixed(sums), np.searchsorted(starts, offsets)
 
 
-def shingle_sets(texts: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
-    """For each text in turn, its sorted distinct shingle hashes."""
-    weights = _PLACE[:width]
+def shingle_runs(texts: pa.Array, width: int = WIDTH) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text in turn, its bytes, its word hashes and the hash of every run of ``width`` words."""
     for data, offsets in _blocks(texts):
         words, first = word_hashes(data, offsets)
         runs = np.zeros(max(0, len(words) - width + 1), np.uint64)
         for j in range(width if len(runs) else 0):
-            runs += words[j : j + len(runs)] * weights[j]
+            runs += words[j : j + len(runs)] * _PLACE[j]
         runs = mixed(runs)
-        for a, b in zip(first[:-1], first[1:], strict=True):
-            if b - a >= width:
-                yield np.unique(runs[a : b - width + 1])
-            elif b > a:
-                yield mixed(np.array([(words[a:b] * weights[: b - a]).sum() + np.uint64(b - a)], np.uint64))
-            else:
-                yield np.empty(0, np.uint64)
+        for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
+            yield data[offsets[i] : offsets[i + 1]], words[a:b], runs[a : max(a, b - width + 1)]
+
+
+def shingle_sets(texts: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
+    """For each text in turn, its sorted distinct shingle hashes."""
+    for _, words, runs in shingle_runs(texts, width):
+        if len(runs) or not len(words):
+            yield np.unique(runs)
+        else:
+            yield mixed(np.array([(words * _PLACE[: len(words)]).sum() + np.uint64(len(words))], np.uint64))
