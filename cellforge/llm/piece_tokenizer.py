@@ -24,13 +24,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark import SparkFiles
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANK = "▁"
 #: Distinct words remembered by a worker before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 _WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 
 
@@ -82,24 +81,26 @@ class Pieces:
             offer(i)
         return [part for part in parts if part is not None]
 
-    def _follows(self, left: str, right: str) -> bool:
-        if (known := self.may_follow.get((left, right))) is None:
-            known = self.may_follow[left, right] = self.merged(left + right) == [left, right]
-        return known
-
     def pieces(self, word: str) -> list[str]:
         """One pass over the word: the piece that ends the best way to each position."""
         if word.startswith(BLANK * 2):  # runs of blanks have equal scores, where order decides
             return self.merged(word)
-        last = ["", *word]
+        may_follow, last = self.may_follow, [""] * (len(word) + 1)
         for end, piece in self.automaton.iter(word):
-            left = last[end + 1 - len(piece)]
-            if not left or self._follows(left, piece):
-                last[end + 1] = piece
+            if last[end + 1]:
+                continue
+            if start := end + 1 - len(piece):
+                pair = (last[start] or word[start - 1], piece)
+                known = may_follow.get(pair)
+                if known is None:
+                    known = may_follow[pair] = self.merged(pair[0] + piece) == [*pair]
+                if not known:
+                    continue
+            last[end + 1] = piece
         out, at = [], len(word)
         while at:
-            out.append(last[at])
-            at -= len(last[at])
+            out.append(last[at] or word[at - 1])
+            at -= len(out[-1])
         return out[::-1]
 
     def _encoded_word(self, word: str) -> bytes:
