@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellforge.session import cut_lineage, sized_broadcast
+from cellforge.session import BROADCAST_ROW_LIMIT, cut_lineage, row_count_at_most, sized_broadcast
 
 EDITS, LEAST = 2, 20
 
@@ -171,13 +171,11 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDI
     lines = cut_lineage(found.groupBy("line").agg(F.min("at").alias("at")), "lines")
     near = repeats_of_earlier(lines, edits).withColumn("near", F.lit(True))
     judged = lines.select(name.alias("name"), F.col("at").alias("first")).join(near.withColumnRenamed("at", "first"), "first", "left")
-    gone = (
-        found.select("place", "nth", "at", name.alias("name"))
-        .join(judged, "name")
-        .filter("near or at <> first")
-        .groupBy("place")
-        .agg(F.collect_list("nth").alias("gone"), F.count(F.when(F.col("at") != F.col("first"), 1)).alias("n_equal"))
-    )
+    repeats = found.select("place", "nth", "at", name.alias("name")).join(judged, "name").filter("near or at <> first")
+    repeats = cut_lineage(repeats.select("place", "nth", (F.col("at") != F.col("first")).alias("equal")), "repeats")
+    gone = repeats.groupBy("place").agg(F.collect_list("nth").alias("gone"), F.count_if("equal").alias("n_equal"))
+    if row_count_at_most(repeats, BROADCAST_ROW_LIMIT) is not None:  # else the texts are shuffled
+        gone = F.broadcast(gone)
     split = F.split(f"row.{text}", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("gone"))
     joined = rows.join(gone, "place", "left")
