@@ -128,7 +128,7 @@ def repeats_of_earlier(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     first = lambda own: F.min(F.when(F.col("own") == own, F.col("at")))
     shared = entries.groupBy("key").agg(first(True).alias("a"), first(False).alias("b"), F.count("*").alias("n"))
     shared = cut_lineage(shared.filter("n > 1 and a is not null and (b is null or a <> b or n > 2)"), "shared")
-    met = cut_lineage(entries.join(shared, "key"), "met")
+    met = cut_lineage(entries.join(sized_broadcast(shared), "key"), "met")
     texts = cut_lineage(
         lines.join(sized_broadcast(cut_lineage(met.select("at").distinct(), "met-ids")), "at", "left_semi").withColumn("counts", _letter_counts(F.col("line"))), "met-lines"
     )
