@@ -168,7 +168,7 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDI
         .filter(F.length("line") >= least)
     )
     name = F.struct(F.xxhash64("line").alias("x"), F.crc32(F.col("line").cast("binary")).alias("y"))
-    lines = cut_lineage(found.groupBy("line").agg(F.min("at").alias("at")), "lines")
+    lines = cut_lineage(found.groupBy("line").agg(F.min("at").alias("at")), "lines", "zstd")
     near = repeats_of_earlier(lines, edits).withColumn("near", F.lit(True))
     judged = lines.select(name.alias("name"), F.col("at").alias("first")).join(near.withColumnRenamed("at", "first"), "first", "left")
     repeats = found.select("place", "nth", "at", name.alias("name")).join(judged, "name").filter("near or at <> first")

@@ -234,11 +234,12 @@ def test_grades_of_unseen_texts(spark):
 
 
 def test_turns_are_found_where_markers_are_missing(spark):
-    # made-up chats in two marker styles; the third turn of the asked one has no marker
+    # made-up chats in two marker styles; the third turn has no marker in some, nor in the asked one
     rows = []
     for user, assistant in (("User: ", "Assistant: "), ("Q: ", "A: ")):
         text = f"{user}what is it?\n{assistant}a long answer\nwith a second line\n{user}and why?\n{assistant}because"
-        rows += [(text, ["user", "assistant", "assistant+", "user", "assistant"])] * 5
+        roles = ["user", "assistant", "assistant+", "user", "assistant"]
+        rows += [(text, roles), (text, roles), (text.replace(f"{user}and", "and"), roles)]
     model = transcripts.learn(spark.createDataFrame(rows, "text string, roles array<string>"))
     asked = spark.createDataFrame([("Human: who?\nAI: me\nand you?\nAI: well",), ("",), (None,)], "text string")
     found = asked.select(transcripts.turns(F.col("text"), model).alias("turns"), "text").collect()
