@@ -209,6 +209,77 @@ def ttest_vs_reference(values: DataFrame, cells: DataFrame, reference: str, min_
     return _finish(rows, ["subset", "group"]).select("subset", *DE_COLUMNS)
 
 
+def _welch(rows: DataFrame) -> DataFrame:
+    """Add score, pval and lfc from the means, variances and cells of both sides (m1, v1, n1, m2, v2, n2)."""
+    denom = F.sqrt(F.col("v1") / F.col("n1") + F.col("v2") / F.col("n2"))
+    rows = rows.withColumn("score", F.when(denom > 0, (F.col("m1") - F.col("m2")) / denom))
+    df = welch_df(F.col("v1"), F.col("n1"), F.col("v2"), F.col("n2"))
+    rows = rows.withColumn("pval", F.when(F.col("score").isNotNull(), t_pvalue(F.col("score"), df)))
+    return rows.withColumn("lfc", lfc_log2_expm1(F.col("m1"), F.col("m2")))
+
+
+def ttest_within_subsets(values: DataFrame, cells: DataFrame) -> DataFrame:
+    """Welch t-test of every group against the other groups of its subset.
+
+    ``cells``: (cell_id, subset, group).  Groups with one cell in a subset are
+    left out there, also of the rest; a subset left with one group has no rows.
+    """
+    sizes = group_sizes(cells, ["subset", "group"]).where("n >= 2")
+    totals = sizes.groupBy("subset").agg(F.sum("n").alias("n_all"))
+    tests = sizes.join(totals, "subset").where("n_all > n")
+    mom = group_moments(values, cells.join(sizes, ["subset", "group"], "left_semi"), ["subset", "group"])
+    tot = mom.groupBy("subset", "gene_key").agg(F.sum("nnz").alias("T_nnz"), F.sum("s1").alias("T1"), F.sum("s2").alias("T2"))
+    rows = tot.where("T_nnz > 0").join(tests, "subset").join(mom, ["subset", "group", "gene_key"], "left")
+    n1 = F.col("n").cast("double")
+    n2 = F.col("n_all").cast("double") - n1
+    s1, s2 = F.coalesce("s1", F.lit(0.0)), F.coalesce("s2", F.lit(0.0))
+    m1, v1 = _mean_var(n1, s1, s2)
+    m2, v2 = _mean_var(n2, F.col("T1") - s1, F.col("T2") - s2)
+    rows = rows.select("subset", "group", "gene_key", m1.alias("m1"), v1.alias("v1"), n1.alias("n1"), m2.alias("m2"), v2.alias("v2"), n2.alias("n2"))
+    return _finish(_welch(rows).withColumn("reference", F.lit("rest")), ["subset", "group"]).select("subset", *DE_COLUMNS)
+
+
+def compare_group_pairs(norm: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every ordered pair of groups with at least two cells, gene by gene.
+
+    ``norm``: (cell_id, gene_key, value, count) with zeros absent; ``cells``:
+    (cell_id, group).  Means include the zeros.
+    """
+    sizes = group_sizes(cells, ["group"]).where("n >= 2")
+    mom = (
+        norm.join(cells, "cell_id")
+        .join(sizes, "group")
+        .where(F.col("value") != 0)
+        .groupBy("group", "n", "gene_key")
+        .agg(
+            F.count(F.lit(1)).alias("nnz"),
+            F.sum("value").alias("s1"),
+            F.sum(F.col("value") * F.col("value")).alias("s2"),
+            F.sum("count").cast("double").alias("raw"),
+            F.sum(F.expm1("value")).alias("norm"),
+        )
+    )
+    others = sizes.select(F.col("group").alias("other"))
+    near = mom.select("group", "gene_key").join(others, F.col("group") != F.col("other"))
+    pairs = near.select(F.col("group").alias("group1"), F.col("other").alias("group2"), "gene_key").union(
+        near.select("other", "group", "gene_key")
+    )
+    rows = pairs.distinct()
+    for i in ("1", "2"):
+        n = F.col(f"size{i}").cast("double")
+        side = mom.drop("n").select(F.col("group").alias(f"group{i}"), "gene_key", *(F.col(c).alias(c + i) for c in ("nnz", "s1", "s2", "raw", "norm")))
+        rows = rows.join(sizes.select(F.col("group").alias(f"group{i}"), F.col("n").alias(f"size{i}")), f"group{i}")
+        rows = rows.join(side, [f"group{i}", "gene_key"], "left").fillna(0, [c + i for c in ("nnz", "s1", "s2", "raw", "norm")])
+        mean, var = _mean_var(n, F.col("s1" + i), F.col("s2" + i))
+        rows = rows.withColumns(
+            {"m" + i: mean, "v" + i: var, "n" + i: n, f"raw_mean_{i}": F.col("raw" + i) / n, f"norm_mean_{i}": F.col("norm" + i) / n, f"nonzero_{i}": F.col("nnz" + i) / n}
+        )
+    rows = _welch(rows).withColumn("lfc_log2", F.log2((F.col("norm_mean_1") + 1e-8) / (F.col("norm_mean_2") + 1e-8)))
+    return _finish(rows, ["group1", "group2"]).select(
+        "group1", "group2", "gene_key", "raw_mean_1", "raw_mean_2", "norm_mean_1", "norm_mean_2", "nonzero_1", "nonzero_2", "lfc_log2", "score", "pval", "pval_adj", "rank"
+    )
+
+
 def top_markers(de: DataFrame, symbols: DataFrame, n: int = 3, max_padj: float = 0.05, min_lfc: float = 0.0) -> DataFrame:
     """First n significant up-regulated genes per group by rank."""
     sig = de.where((F.col("pval_adj") < max_padj) & (F.col("lfc") > min_lfc))

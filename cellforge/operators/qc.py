@@ -234,7 +234,10 @@ def filter_cells_and_genes(x: DataFrame, flags: DataFrame, params: FilterParams
 
 
 def filtered_sample_summary(raw_summary: DataFrame, kept: DataFrame, flags: DataFrame) -> DataFrame:
-    """Kept cells and genes per sample with shares of the raw numbers and medians."""
+    """Kept cells and genes per sample with shares of the raw numbers and medians.
+
+    A sample that lost all its cells stays, with zeros and null medians.
+    """
     metrics = cell_qc_metrics(kept, flags)
     cells = metrics.groupBy("sample").agg(F.count(F.lit(1)).cast("long").alias("n_cells"))
     genes = kept.select("sample", "gene_key").distinct().groupBy("sample").agg(
@@ -242,12 +245,15 @@ def filtered_sample_summary(raw_summary: DataFrame, kept: DataFrame, flags: Data
     )
     med = _medians(metrics)
     raw = raw_summary.select("sample", F.col("n_cells").alias("_raw_cells"), F.col("n_genes").alias("_raw_genes"))
-    out = cells.join(genes, "sample", "left").join(med, "sample", "left").join(raw, "sample", "left")
+    out = raw.join(cells, "sample", "left").join(genes, "sample", "left").join(med, "sample", "left")
+    out = out.withColumn("n_cells", F.coalesce("n_cells", F.lit(0)).cast("long")).withColumn(
+        "n_genes", F.coalesce("n_genes", F.lit(0)).cast("long")
+    )
     frac_cells = F.try_divide(F.col("n_cells").cast("double"), F.col("_raw_cells").cast("double"))
     return out.select(
         "sample",
         "n_cells",
-        F.coalesce("n_genes", F.lit(0)).cast("long").alias("n_genes"),
+        "n_genes",
         frac_cells.alias("frac_cells"),
         F.try_divide(F.col("n_genes").cast("double"), F.col("_raw_genes").cast("double")).alias("frac_genes"),
         "median_genes_per_cell",

@@ -31,6 +31,27 @@ BARCODE_READ_LENGTH = 28
 DUPLICATION_BINS = ((10, 49, "10-49"), (50, 99, "50-99"), (100, 499, "100-499"), (500, None, "500+"))
 
 
+def read_histograms(reads: DataFrame, adapter: str = DEFAULT_ADAPTER[:12]) -> DataFrame:
+    """Per file, how many reads have each length, GC percentage, mean quality and adapter start.
+
+    A read counts once per metric, and not at all where it has no value: no
+    A, C, G or T, no quality string of its length, or no adapter.
+    """
+    seq = F.upper("seq")
+    size = F.length("seq")
+    gc = F.regexp_count(seq, F.lit("[GC]"))
+    scores = F.aggregate(phred_scores("qual"), F.lit(0).cast("long"), lambda total, q: total + q)
+    at = F.instr(seq, adapter)
+    metrics = {
+        "length": size,
+        "gc": F.floor(F.try_divide(100 * gc, F.regexp_count(seq, F.lit("[ACGT]")))),
+        "quality": F.when((size == F.length("qual")) & (size > 0), F.floor(scores / size)),
+        "adapter": F.when(at > 0, at),
+    }
+    each = F.array(*(F.struct(F.lit(name).alias("metric"), value.cast("int").alias("value")) for name, value in metrics.items()))
+    return reads.select("file_name", F.inline(each)).where("value is not null").groupBy("file_name", "metric", "value").agg(F.count("*").alias("n_reads"))
+
+
 def quality_by_position(reads: DataFrame) -> DataFrame:
     """Per (file, 1-based position): base count, quality mean/quartiles and base shares."""
     n = F.least(F.length("seq"), F.length("qual"))

@@ -282,16 +282,45 @@ def de_wilcoxon(spark: SparkSession, data_dir: str) -> DataFrame:
     return de.wilcoxon_vs_rest(p.de_values, p.de_cells)
 
 
+def _cell_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(cell_id, cond) of the cells whose sample has a condition, in upper case."""
+    meta = ingest.join_cell_metadata(pipeline_for(spark, data_dir).cells, load_table(spark, data_dir, "sample_sheet"))
+    return meta.select("cell_id", F.upper("cond_group").alias("cond")).where(F.col("cond").isNotNull())
+
+
 def de_conditions_within_celltype(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline_for(spark, data_dir)
-    meta = ingest.join_cell_metadata(p.cells, load_table(spark, data_dir, "sample_sheet"))
-    cells = p.de_cells.join(meta.select("cell_id", F.upper("cond_group").alias("cond")), "cell_id").where(
-        F.col("cond").isNotNull()
-    )
+    cells = p.de_cells.join(_cell_conditions(spark, data_dir), "cell_id")
     cells = cells.select("cell_id", F.col("group").alias("subset"), F.col("cond").alias("group"))
     return de.ttest_vs_reference(p.de_values, cells, "CONTROL")
 
 
+def de_conditions_all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genes that differ between each condition and the control condition over all cells."""
+    p = pipeline_for(spark, data_dir)
+    cells = p.covariates.select("cell_id").join(_cell_conditions(spark, data_dir), "cell_id")
+    cells = cells.select("cell_id", F.lit("all").alias("subset"), F.col("cond").alias("group"))
+    return de.ttest_vs_reference(p.de_values, cells, "CONTROL").drop("subset")
+
+
+def markers_within_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marker genes of each cell type against the others, separately within every condition."""
+    p = pipeline_for(spark, data_dir)
+    cells = p.de_cells.join(_cell_conditions(spark, data_dir), "cell_id").withColumnRenamed("cond", "subset")
+    return de.ttest_within_subsets(p.de_values, cells).withColumnRenamed("subset", "condition").drop("reference")
+
+
+def de_group_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell type against every other one, gene by gene."""
+    p = pipeline_for(spark, data_dir)
+    return de.compare_group_pairs(p.norm, p.de_cells)
+
+
+def fastq_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads per file by length, GC percentage, mean quality and adapter start."""
+    return reads.read_histograms(load_table(spark, data_dir, "fastq_records"))
+
+
 def de_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genes ranked per cell type by their multinomial logistic-regression coefficient."""
     from pyspark.sql import Window

@@ -41,7 +41,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", compression: str = "snappy") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     One write job; later plans start from the written files (short lineage,
@@ -52,7 +52,7 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     if checkpoint_dir(spark) is not None:
         path = scratch_path(spark, name)
-        df.write.mode("error").parquet(path)
+        df.write.mode("error").parquet(path, compression=compression)
         return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()

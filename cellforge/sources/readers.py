@@ -57,10 +57,11 @@ def read_gtf(spark: SparkSession, path: str) -> DataFrame:
 def read_fasta(spark: SparkSession, path: str) -> DataFrame:
     """Contigs of FASTA files: (header with '>', sequence with line breaks removed).
 
-    Records are split on the '>' that opens every header, so a file is read
-    in parallel splits and each contig becomes one row.
+    Records are split at every '>' that begins a line, so a file is read in
+    parallel splits and each contig becomes one row.
     """
-    recs = spark.read.option("lineSep", ">").text(path).where(F.length(F.trim("value")) > 0)
+    recs = spark.read.option("lineSep", "\n>").text(path).select(F.regexp_replace("value", "^>", "").alias("value"))
+    recs = recs.where(F.length(F.trim("value")) > 0)
     first_break = F.instr("value", "\n")
     return recs.select(
         F.concat(F.lit(">"), F.when(first_break > 0, F.expr("substring(value, 1, instr(value, '\n') - 1)")).otherwise(F.col("value"))).alias("header"),
