@@ -17,6 +17,9 @@ from cellforge.operators import annotate, communication, counting, de, graph, in
 from cellforge.plans.droplet import DropletPipeline, pipeline_for
 from cellforge.session import cut_lineage, load_table
 
+# Resolution of the fine communities within which predicted labels are put to the vote.
+FINE_RESOLUTION = 5.0
+
 
 # ---- ingest and counting ------------------------------------------------------------------------
 def flag_genes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,8 +266,8 @@ def label_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def majority_voting(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline_for(spark, data_dir)
-    return annotate.majority_voting(p.embedding, _annotation(spark, data_dir).predictions)
+    fine = graph.community_labels(_graphs(spark, data_dir).weights, resolutions=[FINE_RESOLUTION])
+    return annotate.majority_voting(fine, _annotation(spark, data_dir).predictions)
 
 
 # ---- differential expression ---------------------------------------------------------------------
@@ -468,7 +471,7 @@ class _Graphs:
 
     @cached_property
     def clusters(self) -> DataFrame:
-        return graph.community_labels(self.weights, n_rounds=6)
+        return cut_lineage(graph.community_labels(self.weights), "clusters")
 
 
 class _Annotation:
