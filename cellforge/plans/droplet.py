@@ -185,12 +185,6 @@ class DropletPipeline:
         """Normalised matrix of every called cell (before QC filtering)."""
         return self._keep(normalize.normalize_log(self.x))
 
-    @cached_property
-    def dense_all(self) -> DataFrame:
-        """Log values over the HVG space for every called cell: (cell_id, y)."""
-        cells = self.norm_all.select("cell_id").distinct()
-        return self._keep(normalize.dense_hvg(self.norm_all, self.space, cells))
-
 
 _PIPELINES: dict[tuple[str, str], DropletPipeline] = {}
 

@@ -483,13 +483,13 @@ class _Annotation:
         p = self.p
         labels = p.labels.select("cell_id", F.col("cell_type").alias("label"))
         train, _ = annotate.holdout_split(labels)
-        return annotate.train_classifier(p.dense_all, train, p.space.gene_keys)
+        return annotate.train_classifier(p.norm_all, train)
 
     @cached_property
     def predictions(self) -> DataFrame:
         from cellforge.session import cut_lineage
 
-        return cut_lineage(annotate.predict(self.p.dense_all, self.model), "predictions")
+        return cut_lineage(annotate.predict(self.p.norm_all, self.model), "predictions")
 
     def holdout_accuracy(self) -> float:
         labels = self.p.labels.where(F.col("cell_type").isNotNull()).select("cell_id", "cell_type")
