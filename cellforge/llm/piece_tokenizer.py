@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Callable
 from functools import cache
 
@@ -28,8 +29,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-#: Distinct words remembered by a worker before it starts anew.
-REMEMBERED = 500_000
+#: Distinct words after which a worker forgets those it hasn't met since the last time, and pairs of pieces before it starts anew.
+REMEMBERED, REMEMBERED_PAIRS = 250_000, 2_000_000
 _WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 
 
@@ -43,17 +44,19 @@ class Pieces:
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.score = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in every if model.is_byte(i)}
+        self.name = [model.id_to_piece(i) for i in every]
         self.text = [b""] * len(every)
         for piece, i in self.ids.items():
             self.text[i] = piece.replace(BLANK, " ").encode()
         for byte, i in self.bytes.items():
             self.text[i] = bytes([byte])
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.automaton.add_word(piece, piece)
+        for piece, i in self.ids.items():
+            self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
         self.words: dict[str, bytes] = {}
-        self.may_follow: dict[tuple[str, str], bool] = {}
+        self.older: dict[str, bytes] = {}
+        self.may_follow: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """The characters of a short text after merging the best neighbours until none is left."""
@@ -81,46 +84,52 @@ class Pieces:
             offer(i)
         return [part for part in parts if part is not None]
 
-    def pieces(self, word: str) -> list[str]:
+    def _may_follow(self, left: int, right: int) -> bool:
+        pair = [self.name[left], self.name[right]]
+        return self.merged("".join(pair)) == pair
+
+    def word_ids(self, word: str) -> list[int]:
         """One pass over the word: the piece that ends the best way to each position."""
         if word.startswith(BLANK * 2):  # runs of blanks have equal scores, where order decides
-            return self.merged(word)
-        may_follow, last = self.may_follow, [""] * (len(word) + 1)
-        for end, piece in self.automaton.iter(word):
-            if last[end + 1]:
+            return [i for piece in self.merged(word) for i in self._ids_of(piece)]
+        may_follow, last = self.may_follow, [0] * (len(word) + 1)
+        for end, (length, piece) in self.automaton.iter(word):
+            end += 1
+            if last[end]:
                 continue
-            if start := end + 1 - len(piece):
-                pair = (last[start] or word[start - 1], piece)
+            if (start := end - length) and (left := last[start]):
+                pair = left << 32 | piece
                 known = may_follow.get(pair)
                 if known is None:
-                    known = may_follow[pair] = self.merged(pair[0] + piece) == [*pair]
+                    known = may_follow[pair] = self._may_follow(left, piece)
                 if not known:
                     continue
-            last[end + 1] = piece
+            last[end] = piece
         out, at = [], len(word)
         while at:
-            out.append(last[at] or word[at - 1])
-            at -= len(out[-1])
+            if piece := last[at]:
+                out.append(piece)
+                at -= len(self.name[piece])
+            else:
+                at -= 1
+                out += self._ids_of(word[at])[::-1]
         return out[::-1]
 
-    def _encoded_word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.pieces(word):
-            if (known := self.ids.get(piece)) is None:
-                ids += [self.bytes[b] for b in piece.encode("utf-8", "replace")]
-            else:
-                ids.append(known)
-        return np.array(ids, np.int32).tobytes()
+    def _ids_of(self, piece: str) -> list[int]:
+        """The piece's id, or those of its bytes."""
+        known = self.ids.get(piece)
+        return [self.bytes[b] for b in piece.encode("utf-8", "replace")] if known is None else [known]
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, np.int32)
         words = _WORD.findall(BLANK + text.replace(" ", BLANK))
         if len(self.words) > REMEMBERED:
-            self.words, self.may_follow = {}, {}
-        for word in words:
-            if word not in self.words:
-                self.words[word] = self._encoded_word(word)
+            self.older, self.words = self.words, {}
+        if len(self.may_follow) > REMEMBERED_PAIRS:
+            self.may_follow = {}
+        for word in set(words).difference(self.words):
+            self.words[word] = self.older.get(word) or array("i", self.word_ids(word)).tobytes()
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
