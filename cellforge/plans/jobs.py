@@ -195,7 +195,7 @@ def knn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_knn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline_for(spark, data_dir)
-    g = neighbors.knn_graph(p.embedding, 15, exact=False, nprobe=2, cap=_search_cap(p))
+    g = neighbors.knn_graph(p.embedding, 15, exact=False, cap=_search_cap(p))
     return g.select("cell_id", "neighbor_id", "distance")
 
 
