@@ -12,8 +12,11 @@ with the earliest ones there, so a large group of variants costs one comparison
 a line.  Lines that this doesn't settle are compared with the others under their
 keys whose letter counts are near enough.
 
-Odd input: lines with fewer than ``least`` characters always stay, as do null
-texts.  Repeated rows and documents that share an id are told apart by their
+Lines of any length are compared for equality.  Only those with ``least``
+characters or more are also compared by edits, since two edits make another
+word of a short one.
+
+Odd input: blank lines always stay, as do null texts.  Repeated rows and documents that share an id are told apart by their
 place in the table, so the later ones lose their lines.  ``docs`` is read twice
 and must give its rows in the same order, as a stored table does.  Input
 columns named like a result are replaced.
@@ -165,11 +168,11 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDI
     found = (
         rows.select("place", F.posexplode(F.split(f"row.{text}", "\n")).alias("nth", "line"))
         .withColumn("at", F.monotonically_increasing_id())
-        .filter(F.length("line") >= least)
+        .filter(F.col("line").rlike(r"[^ \t-\r]"))
     )
     name = F.struct(F.xxhash64("line").alias("x"), F.crc32(F.col("line").cast("binary")).alias("y"))
     lines = cut_lineage(found.groupBy("line").agg(F.min("at").alias("at")), "lines", "zstd")
-    near = repeats_of_earlier(lines, edits).withColumn("near", F.lit(True))
+    near = repeats_of_earlier(lines.filter(F.length("line") >= least), edits).withColumn("near", F.lit(True))
     judged = lines.select(name.alias("name"), F.col("at").alias("first")).join(near.withColumnRenamed("at", "first"), "first", "left")
     repeats = found.select("place", "nth", "at", name.alias("name")).join(judged, "name").filter("near or at <> first")
     repeats = cut_lineage(repeats.select("place", "nth", (F.col("at") != F.col("first")).alias("equal")), "repeats")

@@ -110,7 +110,14 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     rows = [(1, f"{line}\nshort\nshort"), (2, f"own words in the second text\n{line}"), (3, line.replace("long", "lonk")), (4, None), (4, "")]
     out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
     found = {(r["doc_id"], r["text"], r["n_equal"], r["n_near"]) for r in out.collect()}
-    assert found == {(1, rows[0][1], 0, 0), (2, "own words in the second text", 1, 0), (3, "", 0, 1), (4, None, 0, 0), (4, "", 0, 0)}
+    assert found == {(1, f"{line}\nshort", 1, 0), (2, "own words in the second text", 1, 0), (3, "", 0, 1), (4, None, 0, 0), (4, "", 0, 0)}
+
+
+def test_short_lines_go_when_equal_but_not_when_near_and_blank_ones_stay(spark):
+    rows = [(1, "Share\n\nfirst text\n \t"), (2, "Share\n\nShore\n \t\nfirst text"), (3, "Share\nfirst text")]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    found = {(r["doc_id"], r["text"], r["n_equal"], r["n_near"]) for r in out.collect()}
+    assert found == {(1, rows[0][1], 0, 0), (2, "\nShore\n \t", 2, 0), (3, "", 2, 0)}
 
 
 def test_groups_equal_those_of_all_pairs(spark):
