@@ -153,7 +153,7 @@ def repeats_of_earlier(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     easy = settled(with_first)
     counted = met.join(texts.select("at", "counts"), "at")
     open_ = counted.join(easy, "at", "left_anti").select("key", F.col("at").alias("v"), F.col("own").alias("v_own"), F.col("counts").alias("y"))
-    others = counted.filter("at <> a and (b is null or at <> b)").select("key", F.col("at").alias("u"), "own", F.col("counts").alias("x"))
+    others = counted.filter("at <> a and (b is null or at <> b or own)").select("key", F.col("at").alias("u"), "own", F.col("counts").alias("x"))
     near_enough = f"u < v and (own or v_own) and {_counts_apart('x', 'y')} <= {2 * edits}"
     rest = open_.join(others, "key").filter(near_enough).select("u", "v")
     return easy.union(settled(rest)).distinct()

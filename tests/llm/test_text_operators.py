@@ -105,6 +105,22 @@ def test_near_lines_equal_a_comparison_of_all_pairs(spark):
     assert found == {r["at"] for r in pairs.collect()} and found
 
 
+def test_near_lines_with_dot_leaders_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(8)
+    dots = "." * 8
+    # The third is the second with one letter more before the dots and another one after them.
+    lines = [f"abcdefgh{dots}ijklmnop", f"qrstuvw.{dots}.xyzabcd", f"qrsktuvw.{dots}.xykabcd"]
+    for _ in range(400):
+        line = list(rng.choice(["abcdefg", "hijklmn"]) + "." * rng.randrange(12, 15) + rng.choice(["opqrstu", "vwxyzab"]))
+        for at in (rng.randrange(6), -1 - rng.randrange(6)):
+            line[at] = rng.choice(["", line[at], "k", line[at] + "k"])
+        lines.append("".join(line))
+    frame = spark.createDataFrame(list(enumerate(dict.fromkeys(lines))), "at long, line string").cache()
+    found = {r["at"] for r in line_dedup.repeats_of_earlier(frame).collect()}
+    pairs = frame.alias("x").join(frame.alias("y"), F.expr("y.at < x.at and levenshtein(x.line, y.line) <= 2"), "left_semi")
+    assert found == {r["at"] for r in pairs.collect()} and found
+
+
 def test_repeated_lines_go_and_the_first_stays(spark):
     line = "a line that is long enough to be compared"
     rows = [(1, f"{line}\nshort\nshort"), (2, f"own words in the second text\n{line}"), (3, line.replace("long", "lonk")), (4, None), (4, "")]
