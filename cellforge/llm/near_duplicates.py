@@ -12,6 +12,12 @@ that met it in most orders, which joins large groups of copies with few
 comparisons.  Then every other candidate pair that still lies in two components
 is compared as well.
 
+Documents with a long common template crowd a region without being near
+duplicates, and sorted order says little about which of them are.  Components
+that meet in a crowded region are therefore compared in full, every set of one
+with every set of the others.  This takes time with the square of their sets,
+in tiles of bounded size that run side by side.
+
 Odd input: documents without words or text are linked with nothing.  Repeated
 rows and documents that share an id are separate rows of one group, of which
 one is kept; a null id is no group's name unless all its ids are null.  Input
@@ -29,13 +35,17 @@ from pyspark.sql import functions as F
 
 from cellforge.llm.components import connected_components
 from cellforge.llm.shingles import mixed, shingle_sets
-from cellforge.session import cut_lineage
+from cellforge.session import cut_lineage, sized_broadcast
 
 #: MinHash values in all, sorted orders, and values in one order's key.
 VALUES, ORDERS, DEPTH = 128, 32, 8
 #: Values that candidates share at least, and the largest region whose pairs are all candidates.
 SHARED, REGION = 5, 12
 THRESHOLD_PERCENT = 75
+#: Shingles in one block of a crowd, where each set counts as ``SET_WEIGHT`` more.
+BLOCK, SET_WEIGHT = 1 << 19, 512
+#: Shingles in at most so many sets of a tile are counted pair by pair, others by matrix products of so many columns.
+RARE, COLUMNS = 8, 4096
 SKETCH = "struct<n: bigint, same: binary, keys: array<binary>>"
 
 _rng = np.random.default_rng(21)
@@ -78,8 +88,44 @@ def alike(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def neighbours(shared: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """Candidate places in one sorted run: (i, t) pairs place i with place i + t.
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles sets i and j share, for i < j; the rest of the matrix has no meaning."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.lexsort((row, column, often[column]))
+    row, column, often = row[order], column[order], often[column[order]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    first, last = np.searchsorted(often, [2, RARE + 1])
+    for t in range(1, RARE):
+        at = first + np.flatnonzero(column[first + t : last] == column[first : max(first, last - t)])
+        np.add.at(common, (row[at], row[at + t]), 1)
+    row, column = row[last:], column[last:]
+    nth = np.cumsum(np.diff(column, prepend=column[:1]) != 0)
+    for start in range(0, int(nth[-1]) + 1 if len(nth) else 0, COLUMNS):
+        a, b = np.searchsorted(nth, [start, start + COLUMNS])
+        part = np.zeros((len(sets), int(nth[b - 1]) - start + 1), np.float32)
+        part[row[a:b], nth[a:b] - start] = 1
+        common += part @ part.T
+    return common
+
+
+def _tile_links(tile: pa.Table) -> pa.Table:
+    """The components (u, v) of a tile's sets that have near duplicates in each other."""
+    sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()]
+    roots, sizes = tile["root"].to_numpy(), np.array([len(s) for s in sets])
+    common = common_counts(sets).astype(np.float64)
+    near = (100 + THRESHOLD_PERCENT) * common >= THRESHOLD_PERCENT * (sizes[:, None] + sizes)
+    i, j = np.nonzero(np.triu(near & (roots[:, None] != roots), 1))
+    u, v = np.unique(np.sort(np.stack([roots[i], roots[j]]), axis=0), axis=1)
+    return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+
+
+def packed_shingles(texts: pa.Array) -> pa.Array:
+    return pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())
+
+
+def neighbours(shared: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Candidate places in one sorted run: (i, t, crowded) pairs place i with place i + t.
 
     ``shared[i]`` is how many leading values places i and i + 1 have in common.
     """
@@ -97,11 +143,13 @@ def neighbours(shared: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
                 break
             pairs[t].append(places)
         if depth == SHARED:
-            crowded = np.flatnonzero(~small)
+            wide = ~small
+            crowded = np.flatnonzero(wide)
             for t in (1, 2):
                 pairs[t].append(crowded[crowded + t < end[crowded]])
         open_ &= ~small
-    return ((np.unique(np.concatenate(p)), t) for t, p in pairs.items() if p)
+    found = ((np.unique(np.concatenate(p)), t) for t, p in pairs.items() if p)
+    return ((places, t, wide[places]) for places, t in found)
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,11 +166,12 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         equal = (keys[1:] == keys[:-1]) & (tree[1:] == tree[:-1])[:, None]
         shared = np.logical_and.accumulate(equal, axis=1).sum(axis=1)
         before = 0 if carried is None else carried.num_rows
-        for places, t in neighbours(shared):
-            places = places[places + t >= before]
+        for places, t, crowded in neighbours(shared):
+            fresh = places + t >= before
+            places, crowded = places[fresh], crowded[fresh]
             a, b = reps[places], reps[places + t]
             if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["u", "v"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(crowded)], ["u", "v", "crowded"])
         carried = table.slice(max(0, n - REGION)).to_batches()[0]
 
 
@@ -133,6 +182,37 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return cut_lineage(joined.select("u", "v", F.arrow_udf(alike, "boolean")("left", "right").alias("linked")).filter("linked").select("u", "v"), "confirmed")
 
 
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs that lie in two components, with ``u_root`` and ``v_root``."""
+    of = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
+    named = pairs.join(of("u"), "u", "left").join(of("v"), "v", "left")
+    named = named.withColumn("u_root", F.coalesce("u_root", "u")).withColumn("v_root", F.coalesce("v_root", "v"))
+    return named.filter("u_root <> v_root")
+
+
+def _crowd_links(pairs: DataFrame, roots: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (u, v) between the components that meet in crowded regions, from a comparison of all their sets."""
+    meet = _apart(pairs.filter("crowded"), roots).select(F.col("u_root").alias("u"), F.col("v_root").alias("v"))
+    crowds = connected_components(meet.distinct()).select(F.col("node").alias("root"), F.col("root").alias("crowd"))
+    members = sets.select("rep").join(roots.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    members = texts.join(sized_broadcast(cut_lineage(members.join(crowds, "root"), "crowd-members")), "rep")
+    members = cut_lineage(members.select("rep", "root", "crowd", F.arrow_udf(packed_shingles, "binary")("body").alias("shingles")), "crowd-sets")
+    weight = F.sum(F.length("shingles") / 8 + SET_WEIGHT)
+    parts = lambda total: F.ceil(F.col(total) / BLOCK)
+    whole = members.groupBy("crowd", "root").agg(weight.alias("own"))
+    whole = whole.join(whole.groupBy("crowd").agg(F.sum("own").alias("all")), "crowd")
+    # A component larger than a block has blocks of its own, which needn't be compared with each other.
+    large = F.col("own") > BLOCK
+    split = F.when(large, F.pmod(F.xxhash64("rep"), parts("own"))).otherwise(F.pmod(F.xxhash64("root"), parts("all")))
+    dealt = members.join(whole.drop("crowd"), "root").withColumn("block", F.struct(F.when(large, F.col("root")).otherwise(-1).alias("only"), split.alias("part")))
+    dealt = cut_lineage(dealt.select("crowd", "block", "root", "shingles"), "crowd-blocks")
+    blocks = dealt.select("crowd", "block").distinct()
+    tiles = blocks.withColumnRenamed("block", "x").join(blocks.withColumnRenamed("block", "y"), "crowd")
+    tiles = tiles.filter("x <= y and (x.only < 0 or x.only <> y.only)")
+    sides = tiles.select("crowd", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+    return dealt.join(sides, ["crowd", "block"]).select("crowd", "x", "y", "root", "shingles").groupBy("crowd", "x", "y").applyInArrow(_tile_links, "u long, v long").distinct()
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (smallest id of the group) and ``kept`` (one row of each group)."""
     spark = docs.sparkSession
@@ -153,7 +233,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     forest = cut_lineage(leaves.select(F.col("place").alias("rep"), F.posexplode("keys").alias("tree", "key")), "forest")
     ordered = forest.repartitionByRange(width, "tree", "key", "rep").sortWithinPartitions("tree", "key", "rep")
     pairs = cut_lineage(
-        ordered.mapInArrow(_candidates, "u long, v long").groupBy("u", "v").agg(F.count("*").alias("votes")), "pairs"
+        ordered.mapInArrow(_candidates, "u long, v long, crowded boolean").groupBy("u", "v").agg(F.count("*").alias("votes"), F.bool_or("crowded").alias("crowded")), "pairs"
     )
 
     texts = rows.select(F.col("place").alias("rep"), F.col(f"row.{text}").alias("body"))
@@ -163,15 +243,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     links = _confirmed(chosen, texts)
 
     roots = cut_lineage(connected_components(links), "roots")
-    of = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
-    apart = (
-        pairs.join(chosen, ["u", "v"], "left_anti")
-        .join(of("u"), "u", "left")
-        .join(of("v"), "v", "left")
-        .filter(F.coalesce("u_root", "u") != F.coalesce("v_root", "v"))
-    )
-    more = _confirmed(apart, texts)
-    roots = connected_components(links.union(more))
+    links = links.union(_confirmed(_apart(pairs.join(chosen, ["u", "v"], "left_anti"), roots), texts))
+    roots = cut_lineage(connected_components(links), "roots")
+    roots = connected_components(links.union(_crowd_links(pairs, roots, sets, texts)))
 
     grouped = sets.join(roots.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
     winners = grouped.groupBy("root").agg(F.min("first").alias("winner"))

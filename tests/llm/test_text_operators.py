@@ -164,6 +164,19 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert (r["n_shingles"], r["component_id"], r["kept"]) == (len(sets[i]), group[i], group[i] == i)
 
 
+def test_near_copies_among_texts_with_a_long_template_are_found(spark):
+    rng = random.Random(10)
+    template = [f"t{i}" for i in range(174)]
+    texts, n = [], 1500
+    for i in range(n // 2):  # 170 shingles of the template and 30 others, of which a pair shares 3
+        shared = [f"s{i}-{k}" for k in range(3)]
+        texts += [" ".join([*template, *shared, *(f"o{i}-{side}-{k}" for k in range(27))]) for side in "ab"]
+    order = rng.sample(range(n), n)
+    frame = spark.createDataFrame([(order[i], text) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(frame).collect()}
+    assert found == {order[i]: min(order[i], order[i ^ 1]) for i in range(n)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, 1001 + i) for i in range(300)] + [(5000, 5000), (1, 0)]
     random.Random(5).shuffle(links)
