@@ -14,6 +14,7 @@ from cellforge.llm import (
     near_duplicates,
     packing,
     piece_tokenizer,
+    pivot_search,
     quality_rules,
     sharding,
     vector_search,
@@ -80,6 +81,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.nearest(vectors.filter("vec_id % 20 = 0"), vectors)
 
 
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with any other, in whole numbers."""
+    vectors = load_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return pivot_search.largest_products(vectors.filter("vec_id % 20 = 0"), vectors)
+
+
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, and whether they decode to the same text."""
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
