@@ -127,31 +127,41 @@ def prefixes(turns: DataFrame) -> DataFrame:
     return local.mapInArrow(_continued(carried), PREFIX).drop("part") if carried else local.drop("part")
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, ...], int, int]]:
+    """(node, first row, end) of every run of rows of one node."""
+    ends = np.stack([batch[c].to_numpy() for c in NODE], axis=1)
+    cuts = np.flatnonzero(np.append(True, (ends[1:] != ends[:-1]).any(axis=1))).tolist() if len(ends) else []
+    return zip(map(tuple, ends[cuts].tolist()), cuts, [*cuts[1:], len(ends)], strict=True)
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Comma-joined ids of each node, in pieces of a batch at most, from rows sorted by node and id."""
+    for batch in batches:
+        convs = batch["conv"].to_pylist()
+        yield from _digest_rows([(*node, convs[a], ",".join(map(str, convs[a:b]))) for node, a, b in _runs(batch)], ["conv", "ids"])
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHA-256 of each node's comma-joined ids, from rows sorted by node and id."""
+    """SHA-256 of each node's comma-joined ids, from its pieces in order."""
     node, digest = None, None
     for batch in batches:
         done = []
-        ends = np.stack([batch[c].to_numpy() for c in NODE], axis=1)
-        convs = batch["conv"].to_pylist()
-        cuts = np.flatnonzero(np.append(True, (ends[1:] != ends[:-1]).any(axis=1))).tolist() if len(ends) else []
-        for a, b in zip(cuts, [*cuts[1:], len(convs)], strict=True):
-            here = tuple(ends[a].tolist())
+        for here, a, b in _runs(batch):
             if here != node:
                 if node is not None:
                     done.append((*node, digest.hexdigest()))
                 node, digest = here, hashlib.sha256()
             else:
                 digest.update(b",")
-            digest.update(",".join(map(str, convs[a:b])).encode())
-        yield from _digest_rows(done)
+            digest.update(",".join(batch["ids"][a:b].to_pylist()).encode())
+        yield from _digest_rows(done, ["ends_sha256"])
     if node is not None:
-        yield from _digest_rows([(*node, digest.hexdigest())])
+        yield from _digest_rows([(*node, digest.hexdigest())], ["ends_sha256"])
 
 
-def _digest_rows(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+def _digest_rows(rows: list[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
     if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], [*NODE, "ends_sha256"])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], [*NODE, *names])
 
 
 def _segments(chunk: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -237,7 +247,8 @@ def conversation_trie(
     paths = cut_lineage(paths.union(roots), "paths")
 
     last = paths.groupBy("conv").agg(F.max(F.struct(*NODE)).alias("end")).select("end.*", "conv")
-    ended = last.repartition(*NODE).sortWithinPartitions(*NODE, "conv").mapInArrow(_digests, "depth long, h1 long, h2 long, ends_sha256 string")
+    listed = last.sort(*NODE, "conv").mapInArrow(_listed, "depth long, h1 long, h2 long, conv long, ids string")
+    ended = listed.repartition(*NODE).sortWithinPartitions(*NODE, "conv").mapInArrow(_digests, "depth long, h1 long, h2 long, ends_sha256 string")
 
     nodes = paths.groupBy(*NODE).agg(
         F.min("conv").alias("conv"), F.count("*").alias("n_convs"), F.first("p1").alias("p1"), F.first("p2").alias("p2"), F.first("size").alias("size")
