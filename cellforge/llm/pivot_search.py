@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from cellforge.llm.integer_vectors import blocks, exact_type, matrix, rounded
 from cellforge.session import cut_lineage
 
-#: Pivots of a block, and candidates evaluated before a query first checks whether it may stop.
-PIVOTS, FIRST = 32, 128
+#: Pivots of a block, and how many candidates a query evaluates before it checks which others are left.
+PIVOTS, FIRST = 32, 512
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -46,23 +46,42 @@ def far_apart(points: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(pivots), np.array(table)
 
 
+def upper_bounds(query: np.ndarray, square: np.ndarray, pivots: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For every point, a number that its inner product with the query can't exceed."""
+    apart, gap = np.zeros(len(square)), np.empty(len(square))
+    for to_pivot, row in zip(np.sqrt(((pivots - query) ** 2).sum(axis=1)), table, strict=True):
+        np.subtract(row, to_pivot, out=gap)
+        np.abs(gap, out=gap)
+        np.maximum(apart, gap, out=apart)
+    length = query @ query
+    # distances carry rounding errors, which the last term outweighs
+    return (length + square - apart**2) / 2 + 1e-9 * (length + square)
+
+
 def best_products(query: np.ndarray, points: np.ndarray, ids: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and products of the ``k`` best points, evaluated in the order of their upper bounds."""
     places, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-    todo, step = np.flatnonzero(bounds > -np.inf), FIRST
-    while len(todo):
+    todo = np.flatnonzero(bounds > -np.inf)
+    for step in (FIRST, len(points)):
         if len(todo) > step:
             order = np.argpartition(-bounds[todo], step)
             now, todo = todo[order[:step]], todo[order[step:]]
         else:
             now, todo = todo, todo[:0]
-        places = np.append(places, now)
-        scores = np.append(scores, (points[now] @ query).astype(np.int64))
+        # one pass over all points is faster than picking many of them
+        products = (points @ query)[now] if 8 * len(now) > len(points) else points[now] @ query
+        if len(places) == k:
+            now, products = now[products >= scores[-1]], products[products >= scores[-1]]
+        elif len(now) > k:
+            good = products >= np.partition(products, len(now) - k)[len(now) - k]
+            now, products = now[good], products[good]
+        places, scores = np.append(places, now), np.append(scores, products.astype(np.int64))
         best = np.lexsort((ids[places], -scores))[:k]
         places, scores = places[best], scores[best]
         if len(places) == k:
             todo = todo[bounds[todo] >= scores[-1]]
-        step *= 4
+        if not len(todo):
+            break
     return places, scores
 
 
@@ -77,12 +96,7 @@ def _tile(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             points, asked = c.astype(exact), q.astype(exact)
             square = (c.astype(np.float64) ** 2).sum(axis=1)
             for i, own in enumerate(q.astype(np.float64)):
-                apart = np.zeros(len(c))
-                for to_pivot, row in zip(np.sqrt(((pivots - own) ** 2).sum(axis=1)), table, strict=True):
-                    np.maximum(apart, np.abs(row - to_pivot), out=apart)
-                length = own @ own
-                # distances carry rounding errors, which the last term outweighs
-                bounds = (length + square - apart**2) / 2 + 1e-9 * (length + square)
+                bounds = upper_bounds(own, square, pivots, table)
                 bounds[ids == q_ids[i]] = -np.inf
                 places, scores = best_products(asked[i], points, ids, bounds, k)
                 found.append((np.full(len(places), q_ids[i]), ids[places], scores))
