@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellforge.llm import (
+from cellforge.llm import components, (
     graded_quality,
     language_id,
     line_dedup,
@@ -177,7 +177,9 @@ def test_near_copies_among_texts_with_a_long_template_are_found(spark):
     assert found == {order[i]: min(order[i], order[i ^ 1]) for i in range(n)}
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("chunk", [1 << 16, 60])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, chunk):
+    monkeypatch.setattr(components, "CHUNK", chunk)
     links = [(i, i + 1) for i in range(200)] + [(1000, 1001 + i) for i in range(300)] + [(5000, 5000), (1, 0)]
     random.Random(5).shuffle(links)
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "u long, v long")).collect()}
