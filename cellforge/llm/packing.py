@@ -9,6 +9,10 @@ remaining gaps, which leaves less than one sequence of padding in a window.
 Each task packs its own documents in windows of bounded size, so tokens are
 never shuffled.
 
+A piece carries its token ids as little-endian unsigned 32-bit numbers, so
+``numpy.frombuffer(ids, "<u4")`` reads them; the pieces of a sequence in order
+of ``offset`` are its tokens.
+
 Odd input: a null text counts as an empty one and is packed as its end token.
 Repeated rows and null ids are packed like any other.  An empty table gives an
 empty one.
@@ -17,7 +21,6 @@ empty one.
 from __future__ import annotations
 
 import base64
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,14 +36,16 @@ END = 0
 WINDOW = 1 << 21
 #: How the tokenizer splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+#: Texts that are one token wherever they stand; their ids follow the ranks.
+SPECIAL = ("<|endoftext|>",)
+PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 def load_tokenizer(ranks_file: str) -> tiktoken.Encoding:
     """The byte-level BPE whose merge ranks the file lists, one base64 token and its rank a line."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={text: len(ranks) + i for i, text in enumerate(SPECIAL)})
 
 
 def pack(lengths: np.ndarray, capacity: int = CAPACITY, linear: float = 1.0, quadratic: float = 1 / CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -91,16 +96,16 @@ def _packer(ranks_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             nonlocal first
             pieces = pack(np.array([len(x) for x in ids]))
             doc, start, length, sequence, offset = np.array(pieces, np.int64).reshape(-1, 5).T
-            crc = [zlib.crc32(ids[d][s : s + n]) for d, s, n in zip(doc, start, length, strict=True)]
+            own = [ids[d][s : s + n].tobytes() for d, s, n in zip(doc, start, length, strict=True)]
             total = np.array([len(x) for x in ids], np.int64)[doc]
-            out = [pa.array(names, kind).take(pa.array(doc)), *map(pa.array, (start, length, np.array(crc, np.int64), total, sequence + first, offset))]
+            out = [pa.array(names, kind).take(pa.array(doc)), *map(pa.array, (start, length, total, sequence + first, offset)), pa.array(own, pa.binary())]
             first += int(sequence.max()) + 1
             return pa.RecordBatch.from_arrays(out, ["doc", *(c.split()[0] for c in PIECES.split(", "))])
 
         for batch in batches:
             kind = batch["doc"].type
             for name, text in zip(batch["doc"], batch["text"], strict=True):
-                own = tokenizer.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                own = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 names.append(name)
                 ids.append(np.append(own, END).astype("<u4"))
                 size += len(ids[-1])

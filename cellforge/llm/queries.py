@@ -66,7 +66,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document and its place in training sequences of at most 1024 tokens."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    return packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    pieces = packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

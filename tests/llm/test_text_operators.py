@@ -5,14 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellforge.llm import components, (
+from cellforge.llm import (
+    components,
     graded_quality,
     language_id,
     line_dedup,
@@ -37,7 +37,7 @@ def sentence(rng: random.Random, n: int, words: list[str] = WORDS) -> str:
 def made_up_texts() -> list[str | None]:
     rng = random.Random(3)
     plain = [sentence(rng, rng.randrange(1, 200)) for _ in range(30)]
-    odd = [None, "", " ", "\n\n", "\t a b \n", "one", "a b c a b c a b c", "x" * 5000, "😀 é ß\r\nÉ", "UPPER CASE WORDS " * 30]
+    odd = [None, "", " ", "\n\n", "\t a b \n", "one", "a b c a b c a b c", "x" * 5000, "😀 é ß\r\nÉ", "a <|endoftext|> b<|endoftext|>", "UPPER CASE WORDS " * 30]
     return [*plain, *odd, plain[0], plain[0], sentence(rng, 30_000)]
 
 
@@ -208,7 +208,8 @@ def test_packed_pieces_restore_every_token(docs):
     for doc, pieces in out.sort_values("start").groupby("doc_id"):
         assert pieces["doc_tokens"].eq(len(ids[doc])).all() and pieces["length"].sum() == len(ids[doc])
         assert pieces["start"].tolist() == [0, *pieces["length"].cumsum()[:-1]]
-        assert [zlib.crc32(ids[doc][s : s + n].tobytes()) for s, n in zip(pieces["start"], pieces["length"], strict=True)] == pieces["ids_crc32"].tolist()
+        assert [len(x) // 4 for x in pieces["ids"]] == pieces["length"].tolist()
+        assert b"".join(pieces["ids"]) == ids[doc].tobytes()
     assert set(out["doc_id"]) == set(range(len(ids)))
     for _, sequence in out.sort_values("offset").groupby("sequence_id"):
         assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= 1024
