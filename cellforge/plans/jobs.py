@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.operators import annotate, communication, counting, de, graph, ingest, integrate, neighbors, normalize, qc, reads, report
+from cellforge.operators import annotate, communication, counting, de, graph, ingest, integrate, neighbors, normalize, qc, reads, report, splicing
 from cellforge.plans.droplet import DropletPipeline, pipeline_for
 from cellforge.session import cut_lineage, load_table
 
@@ -448,6 +448,11 @@ def count_plate_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.count_plate_reads(assigned, load_table(spark, data_dir, "plate_sheet"))
 
 
+def spliced_unspliced_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spliced and unspliced UMIs per cell and gene, from droplet reads and their alignments."""
+    return splicing.spliced_unspliced_counts(*(load_table(spark, data_dir, t) for t in ("fastq_records", "alignments", "gene_models", "barcode_whitelist")))
+
+
 # ---- shared derived stages --------------------------------------------------------------------------
 def _search_cap(p: DropletPipeline) -> int:
     return 2000

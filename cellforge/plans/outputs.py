@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cellforge.operators import counting, ingest, reads
 from cellforge.plans.droplet import pipeline_for
-from cellforge.session import load_table
+from cellforge.session import cut_lineage, load_table
 from cellforge.sources.sinks import write_params, write_table, write_text_files
 
 
@@ -104,6 +104,16 @@ def write_delivered_matrices(spark: SparkSession, data_dir: str, out_dir: str, s
     write_table(inner.select("gene_ref").distinct(), f"{out_dir}/inner/genes")
 
 
+def write_velocity_matrices(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The spliced and the unspliced count matrix as two tables, each by sample."""
+    from cellforge.plans import jobs
+
+    counts = cut_lineage(jobs.spliced_unspliced_counts(spark, data_dir), "velocity")
+    for name in ("spliced", "unspliced"):
+        matrix = counts.where(F.col(name) > 0).select("sample", "barcode", "gene_id", F.col(name).alias("value"))
+        write_table(matrix, f"{out_dir}/velocity/{name}", ["sample"])
+
+
 def write_sorted_alignments(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """One coordinate-sorted alignment table per sample folder, written as ordered range partitions."""
     ranked = reads.sort_by_coordinate(load_table(spark, data_dir, "alignments"))

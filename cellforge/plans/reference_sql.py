@@ -512,6 +512,42 @@ FROM assigned a JOIN plates p USING (sample) WHERE a.mode = 'exon' GROUP BY ALL
 """
 
 
+# Base by base: a read is intronic if one of its bases lies in its gene's span and in none of the gene's exons.
+SPLICED_UNSPLICED_COUNTS = "WITH " + READ_GENE_STEPS + r""",
+gene_of AS (SELECT read_key, coalesce(min(gene_id) FILTER (WHERE mode = 'exon'), min(gene_id)) AS gene_id FROM assigned GROUP BY read_key),
+bases AS (
+  SELECT DISTINCT b.read_key, b.seqname, g.gene_id, unnest(generate_series(CAST(b.b_start AS BIGINT), CAST(b.b_end AS BIGINT))) AS p
+  FROM blocks b JOIN gene_of g USING (read_key)
+),
+intronic AS (
+  SELECT DISTINCT read_key FROM bases b
+  WHERE EXISTS (SELECT 1 FROM models m WHERE m.feature = 'gene' AND m.gene_id = b.gene_id AND m.seqname = b.seqname AND b.p BETWEEN m.start_pos AND m.end_pos)
+    AND NOT EXISTS (SELECT 1 FROM models m WHERE m.feature = 'exon' AND m.gene_id = b.gene_id AND m.seqname = b.seqname AND b.p BETWEEN m.start_pos AND m.end_pos)
+),
+tags AS (
+  SELECT DISTINCT read_key, sample, left(seq, 16) AS barcode, substr(seq, 17, 12) AS umi FROM fastq_records WHERE mate = 1 AND length(seq) = 28
+),
+wl AS (SELECT DISTINCT barcode FROM barcode_whitelist),
+near AS (
+  SELECT t.barcode, min(w.barcode) AS hit FROM (SELECT DISTINCT barcode FROM tags) t JOIN wl w ON hamming(t.barcode, w.barcode) = 1
+  GROUP BY t.barcode HAVING count(*) = 1
+),
+fixed AS (
+  SELECT t.sample, t.umi, g.gene_id, t.read_key IN (SELECT read_key FROM intronic) AS intronic,
+         CASE WHEN t.barcode IN (SELECT barcode FROM wl) THEN t.barcode ELSE n.hit END AS barcode
+  FROM tags t JOIN gene_of g USING (read_key) LEFT JOIN near n ON n.barcode = t.barcode
+),
+per_gene AS (
+  SELECT sample, barcode, umi, gene_id, count(*) AS n, bool_or(intronic) AS intronic FROM fixed WHERE barcode IS NOT NULL GROUP BY ALL
+),
+won AS (
+  SELECT *, rank() OVER (PARTITION BY sample, barcode, umi ORDER BY n DESC) AS r FROM per_gene
+  QUALIFY r = 1 AND count(*) OVER (PARTITION BY sample, barcode, umi, n) = 1
+)
+SELECT sample, barcode, gene_id, CAST(count(*) FILTER (WHERE NOT intronic) AS BIGINT) AS spliced, CAST(count(*) FILTER (WHERE intronic) AS BIGINT) AS unspliced
+FROM won GROUP BY ALL
+"""
+
 GROUP_TRIMEAN_EXPRESSION = "WITH " + FILTER_STEPS + r""",
 tot AS (SELECT cell_id, sum(value) AS t FROM filtered GROUP BY cell_id),
 norm AS (
@@ -702,6 +738,7 @@ QUERIES = {
     "splice_junctions": SPLICE_JUNCTIONS,
     "assign_reads_to_genes": ASSIGN_READS_TO_GENES,
     "count_plate_reads": COUNT_PLATE_READS,
+    "spliced_unspliced_counts": SPLICED_UNSPLICED_COUNTS,
     "correct_barcodes": CORRECT_BARCODES,
     "count_umis": COUNT_UMIS,
     "call_cells": CALL_CELLS,
