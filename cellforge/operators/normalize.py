@@ -28,6 +28,8 @@ from pyspark.sql.types import ArrayType, DoubleType
 from cellforge.session import collect_bounded
 
 HVG_LIMIT = 100_000
+# Dispersions closer than this are the same.
+EQUAL = 1e-9
 
 
 def normalize_log(x: DataFrame, target: float = 1e4) -> DataFrame:
@@ -61,23 +63,13 @@ def _bin_index(mean, mn, mx, n_bins: int):
     return F.when(mx == mn, F.lit(0)).otherwise(below)
 
 
-def highly_variable_genes(
-    norm: DataFrame,
-    batch: str = "sample",
-    min_mean: float = 0.0125,
-    max_mean: float = 1e9,
-    min_disp: float = 0.5,
-    max_disp: float = 50.0,
-    n_bins: int = 20,
-) -> DataFrame:
-    """Dispersion-based highly variable genes per batch, combined across batches.
+def gene_dispersions(norm: DataFrame, batch: str = "sample", n_bins: int = 20) -> DataFrame:
+    """(batch, gene_key, log_mean, z): how variable each gene is among genes of similar mean.
 
     Per batch and gene over all cells of the batch (zeros through the cell
     count): mean and sample variance of expm1(value), log dispersion, log1p
-    mean; z-score of the dispersion within 20 equal-width mean bins of the
-    batch (a bin with one gene gives 1).  A gene's ``mean`` and
-    ``dispersion_norm`` average over the batches where it is expressed;
-    ``n_batches`` counts batches flagging it.
+    mean; z-score of the dispersion within ``n_bins`` equal-width mean bins of
+    the batch (a bin with one gene gives 1).
     """
     n_b = norm.groupBy(batch).agg(F.countDistinct("cell_id").alias("_n"))
     v = F.expm1("value")
@@ -86,31 +78,56 @@ def highly_variable_genes(
     var = F.try_divide(F.col("_s2") - F.col("_n") * m * m, F.col("_n") - 1)
     g = g.withColumn("_m", F.when(m == 0, F.lit(1e-12)).otherwise(m)).withColumn("_var", var)
     disp = F.col("_var") / F.col("_m")
-    g = g.withColumn("_d", F.when(disp == 0, F.lit(None)).otherwise(F.log(disp))).withColumn("_mean", F.log1p("_m"))
-    rng = g.groupBy(batch).agg(F.min("_mean").alias("_mn"), F.max("_mean").alias("_mx"))
-    g = g.join(rng, batch).withColumn("_bin", _bin_index(F.col("_mean"), F.col("_mn"), F.col("_mx"), n_bins))
+    g = g.withColumn("_d", F.when(disp == 0, F.lit(None)).otherwise(F.log(disp))).withColumn("log_mean", F.log1p("_m"))
+    rng = g.groupBy(batch).agg(F.min("log_mean").alias("_mn"), F.max("log_mean").alias("_mx"))
+    g = g.join(rng, batch).withColumn("_bin", _bin_index(F.col("log_mean"), F.col("_mn"), F.col("_mx"), n_bins))
     bins = g.groupBy(batch, "_bin").agg(
         F.avg("_d").alias("_bmean"), F.stddev_samp("_d").alias("_bsd"), F.count("_d").alias("_bn")
     )
-    g = g.join(bins, [batch, "_bin"])
     z = F.when(F.col("_d").isNull(), F.lit(None)).when(F.col("_bn") == 1, F.lit(1.0)).otherwise(
         F.try_divide(F.col("_d") - F.col("_bmean"), F.col("_bsd"))
     )
-    g = g.withColumn("_z", z)
-    flag = (
-        (F.col("_mean") > min_mean)
-        & (F.col("_mean") < max_mean)
-        & (F.col("_z") > min_disp)
-        & (F.col("_z") < max_disp)
-    )
-    g = g.withColumn("_hvg", F.coalesce(flag, F.lit(False)))
-    return g.groupBy("gene_key").agg(
-        F.avg("_mean").alias("mean"),
-        F.avg("_z").alias("dispersion_norm"),
-        F.count_if("_hvg").cast("long").alias("n_batches"),
+    return g.join(bins, [batch, "_bin"]).select(batch, "gene_key", "log_mean", z.alias("z"))
+
+
+def highly_variable_genes(
+    norm: DataFrame,
+    batch: str = "sample",
+    min_mean: float = 0.0125,
+    max_mean: float = 1e9,
+    min_disp: float = 0.5,
+    max_disp: float = 50.0,
+    n_bins: int = 20,
+) -> DataFrame:
+    """Dispersion-based highly variable genes per batch, combined across batches.
+
+    A gene's ``mean`` and ``dispersion_norm`` average over the batches where it
+    is expressed; ``n_batches`` counts batches in which both lie within the limits.
+    """
+    within = (F.col("log_mean") > min_mean) & (F.col("log_mean") < max_mean) & (F.col("z") > min_disp) & (F.col("z") < max_disp)
+    return gene_dispersions(norm, batch, n_bins).groupBy("gene_key").agg(
+        F.avg("log_mean").alias("mean"),
+        F.avg("z").alias("dispersion_norm"),
+        F.count_if(F.coalesce(within, F.lit(False))).cast("long").alias("n_batches"),
     ).withColumn("highly_variable", F.col("n_batches") >= 1)
 
 
+def top_variable_genes(norm: DataFrame, n_top: int = 2000, batch: str = "sample") -> DataFrame:
+    """The ``n_top`` genes that are among the ``n_top`` most variable in most batches: gene_key, n_batches, dispersion_norm, rank.
+
+    Genes that equal the last of a batch count too.  Among genes flagged in
+    equally many batches the higher average dispersion comes first.
+    """
+    # both windows hold one row for each gene at most
+    g = gene_dispersions(norm, batch).where("z is not null")
+    nth = F.row_number().over(Window.partitionBy(batch).orderBy(F.desc("z")))
+    last = F.min(F.when(F.col("nth") <= n_top, F.col("z"))).over(Window.partitionBy(batch))
+    g = g.withColumn("nth", nth).withColumn("flagged", F.col("z") > last - EQUAL)
+    genes = g.groupBy("gene_key").agg(F.count_if("flagged").alias("n_batches"), F.avg("z").alias("dispersion_norm"))
+    order = Window.orderBy(F.desc("n_batches"), F.desc(F.round("dispersion_norm", 9)), "gene_key")
+    return genes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n_top)
+
+
 def poisson_gene_selection(counts: DataFrame, n_top: int = 2000, hist_limit: int = 5_000_000) -> DataFrame:
     """Genes ranked by excess zeros over a Poisson expectation.
 

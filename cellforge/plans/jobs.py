@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.operators import annotate, communication, counting, de, graph, ingest, integrate, neighbors, normalize, qc, reads, report, splicing
+from cellforge.operators import annotate, communication, counting, de, doublets, graph, ingest, integrate, neighbors, normalize, qc, reads, report, splicing
 from cellforge.plans.droplet import DropletPipeline, pipeline_for
 from cellforge.session import cut_lineage, load_table
 
@@ -171,6 +171,11 @@ def highly_variable_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline_for(spark, data_dir).hvg
 
 
+def top_variable_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 genes that are most variable in most samples."""
+    return normalize.top_variable_genes(pipeline_for(spark, data_dir).norm)
+
+
 def poisson_gene_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.poisson_gene_selection(pipeline_for(spark, data_dir).filtered)
 
@@ -235,7 +240,7 @@ def embed_2d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doublet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline_for(spark, data_dir)
-    return integrate.doublet_scores(p.embedding, p.cell_samples)
+    return doublets.doublet_scores(p.norm)
 
 
 def group_distance(spark: SparkSession, data_dir: str) -> DataFrame:
