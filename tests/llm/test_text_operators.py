@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cellforge.functions import components
+from cellforge.functions.components import connected_components
 from cellforge.llm import (
-    components,
     graded_quality,
     language_id,
     line_dedup,
@@ -24,7 +25,6 @@ from cellforge.llm import (
     transcripts,
     vector_search,
 )
-from cellforge.llm.components import connected_components
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = "the of and to in is for that with on as by from at or are this be it an".split()
