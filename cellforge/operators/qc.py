@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellforge.functions.ranking import exact_quantiles
+from cellforge.operators.normalize import EQUAL
+from cellforge.session import cut_lineage
 
 MT_PREFIX = "MT-"
 RIBO_PREFIXES = ("RPS", "RPL")
@@ -233,6 +235,58 @@ def filter_cells_and_genes(x: DataFrame, flags: DataFrame, params: FilterParams
     return cur.select("cell_id", "sample", "gene_key", "value")
 
 
+FILTER_STEPS = ("input", "min_genes", "min_counts", "min_cells", "iqr", "quantile_upper", "quantile_lower", "pct_mt")
+
+
+def filter_step_report(
+    x: DataFrame, flags: DataFrame, params: FilterParams = FilterParams(), upper: float = 0.98, lower: float = 0.02
+) -> DataFrame:
+    """What each filter step leaves of every sample: sample, step_no, step, n_cells, n_genes, total_counts.
+
+    The steps are those of ``filter_cells_and_genes`` with the IQR fence, and two more before the
+    mitochondrial one: cells whose number of genes is below the ``upper`` and above the ``lower``
+    quantile of the cells left.  Every cell gets the number of the last step that it passes, so the
+    matrix is read only to add up what is left.
+    """
+    x = x.where(F.col("value") != 0)
+    cells = cut_lineage(_cell_stats(x), "filter-cells")
+    early = (F.col("n_genes") >= params.min_genes).cast("int")
+    cells = cells.withColumn("passed", early + early * (F.col("total") >= params.min_counts).cast("int"))
+    through = cells.where("passed = 2").select("cell_id")
+    genes = x.where("value > 0").join(through, "cell_id", "left_semi").groupBy("sample", "gene_key").agg(F.count("*").alias("n"))
+    genes = genes.where(F.col("n") >= params.min_cells).select("sample", "gene_key", F.lit(True).alias("kept"))
+    left = _cell_stats(x.join(genes, ["sample", "gene_key"], "left_semi"), flags).select("cell_id", F.col("total").alias("now"), "total_mt")
+    cells = cells.join(left, "cell_id", "left").withColumn("now", F.coalesce("now", F.lit(0.0)))
+
+    def limit(step: int, value: str, probs: list[float], names: list[str]) -> DataFrame:
+        return exact_quantiles(cells.where(F.col("passed") >= step), ["sample"], value, probs, names=names).select("sample", *names)
+
+    def onward(step: int, passes: Column) -> DataFrame:
+        return cut_lineage(cells.withColumn("passed", F.when((F.col("passed") == step) & passes, step + 1).otherwise(F.col("passed"))), "filter-cells")
+
+    cells = onward(2, F.lit(True))
+    cells = cells.join(limit(3, "total", [0.25, 0.75], ["q1", "q3"]), "sample", "left")
+    cells = onward(3, F.col("now") <= F.col("q3") + params.iqr_coef * (F.col("q3") - F.col("q1")))
+    cells = cells.join(limit(4, "n_genes", [upper], ["most"]), "sample", "left")
+    cells = onward(4, F.col("n_genes") < F.col("most") - EQUAL)
+    cells = cells.join(limit(5, "n_genes", [lower], ["fewest"]), "sample", "left")
+    cells = onward(5, F.col("n_genes") > F.col("fewest") + EQUAL)
+    cells = onward(6, F.try_divide(100.0 * F.col("total_mt"), F.col("now")) < params.pct_mt)
+
+    steps = F.posexplode(F.array(*map(F.lit, FILTER_STEPS))).alias("step_no", "step")
+    n_cells = cells.groupBy("sample", "passed").count().select("*", steps).groupBy("sample", "step_no", "step").agg(
+        F.sum(F.when(F.col("passed") >= F.col("step_no"), F.col("count")).otherwise(0)).alias("n_cells")
+    )
+    # one row for each gene and last step, whatever the number of cells
+    sums = x.join(genes, ["sample", "gene_key"], "left").join(cells.select("cell_id", "passed"), "cell_id")
+    sums = sums.groupBy("sample", "gene_key", "kept", "passed").agg(F.sum("value").alias("value")).select("*", steps)
+    inside = (F.col("passed") >= F.col("step_no")) & ((F.col("step_no") < 3) | F.coalesce("kept", F.lit(False)))
+    matrix = sums.where(inside).groupBy("sample", "step_no").agg(F.countDistinct("gene_key").alias("n_genes"), F.sum("value").alias("total_counts"))
+    return n_cells.join(matrix, ["sample", "step_no"], "left").select(
+        "sample", "step_no", "step", "n_cells", F.coalesce("n_genes", F.lit(0)).alias("n_genes"), F.coalesce(F.col("total_counts").cast("double"), F.lit(0.0)).alias("total_counts")
+    )
+
+
 def filtered_sample_summary(raw_summary: DataFrame, kept: DataFrame, flags: DataFrame) -> DataFrame:
     """Kept cells and genes per sample with shares of the raw numbers and medians.
 

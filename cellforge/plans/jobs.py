@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.operators import annotate, communication, counting, de, doublets, graph, ingest, integrate, neighbors, normalize, qc, reads, report, splicing
+from cellforge.plans.clustering import ClusteringStage
 from cellforge.plans.droplet import DropletPipeline, pipeline_for
 from cellforge.session import cut_lineage, load_table
 
@@ -70,6 +71,11 @@ def read_count_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return long
 
 
+def merge_gene_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered gene tables as one, with the annotation on which all samples agree."""
+    return ingest.merge_gene_tables(load_table(spark, data_dir, "mtx_lines"))
+
+
 def concat_samples_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     long, _ = ingest.parse_count_matrices(load_table(spark, data_dir, "mtx_lines"))
     return ingest.concat_samples_inner(long)
@@ -136,6 +142,12 @@ def filter_cells_and_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline_for(spark, data_dir).filtered
 
 
+def filter_step_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each step of cell and gene filtering leaves of every sample."""
+    p = pipeline_for(spark, data_dir)
+    return qc.filter_step_report(p.x, p.flags, p.filter_params)
+
+
 def filtered_sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline_for(spark, data_dir)
     return qc.filtered_sample_summary(p.raw_summary, p.filtered, p.flags)
@@ -243,12 +255,22 @@ def doublet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return doublets.doublet_scores(p.norm)
 
 
+def cluster_singlets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells that are no doublets, with their corrected components and clusters at four resolutions."""
+    return _cached(ClusteringStage, spark, data_dir).clustered
+
+
 def group_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline_for(spark, data_dir)
     groups = p.labels.where(F.col("cell_type").isNotNull()).select("cell_id", F.col("cell_type").alias("group"))
     return annotate.group_distance(p.embedding, groups)
 
 
+def celltype_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of cell types by similarity, join by join."""
+    return annotate.group_dendrogram(group_distance(spark, data_dir))
+
+
 def cluster_batch_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline_for(spark, data_dir)
     cells = p.labels.select("sample", F.coalesce("cell_type", F.lit("unlabelled")).alias("group"))

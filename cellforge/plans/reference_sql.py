@@ -379,6 +379,53 @@ filtered_qc AS (
 )
 """
 
+FILTER_STEP_REPORT = "WITH " + FILTER_STEPS + """,
+s3 AS (SELECT c.*, coalesce(n.tot, 0) AS now, n.mt FROM c_counts c LEFT JOIN c_now n USING (cell_id)),
+s4 AS (SELECT s3.* FROM s3 JOIN iqr USING (sample) WHERE now <= q3 + 2 * (q3 - q1)),
+s5 AS (SELECT * FROM s4 QUALIFY ng < quantile_cont(ng, 0.98) OVER (PARTITION BY sample) - 1e-9),
+s6 AS (SELECT * FROM s5 QUALIFY ng > quantile_cont(ng, 0.02) OVER (PARTITION BY sample) + 1e-9),
+s7 AS (SELECT * FROM s6 WHERE now > 0 AND 100 * mt / now < 20),
+left_over AS (
+  SELECT 0 AS step_no, 'input' AS step, cell_id FROM c_all UNION ALL SELECT 1, 'min_genes', cell_id FROM c_genes
+  UNION ALL SELECT 2, 'min_counts', cell_id FROM c_counts UNION ALL SELECT 3, 'min_cells', cell_id FROM s3
+  UNION ALL SELECT 4, 'iqr', cell_id FROM s4 UNION ALL SELECT 5, 'quantile_upper', cell_id FROM s5
+  UNION ALL SELECT 6, 'quantile_lower', cell_id FROM s6 UNION ALL SELECT 7, 'pct_mt', cell_id FROM s7
+),
+grid AS (SELECT DISTINCT c.sample, l.step_no, l.step FROM c_all c, (SELECT DISTINCT step_no, step FROM left_over
+  UNION SELECT * FROM (VALUES (1, 'min_genes'), (2, 'min_counts'), (3, 'min_cells'), (4, 'iqr'), (5, 'quantile_upper'), (6, 'quantile_lower'), (7, 'pct_mt'))) l),
+n AS (SELECT c.sample, l.step_no, count(*) AS n_cells FROM left_over l JOIN c_all c USING (cell_id) GROUP BY ALL),
+m AS (
+  SELECT x.sample, l.step_no, count(DISTINCT x.gene_key) AS n_genes, sum(x.value) AS total_counts
+  FROM left_over l JOIN x USING (cell_id) LEFT JOIN kept_genes k ON k.sample = x.sample AND k.gene_key = x.gene_key
+  WHERE x.value <> 0 AND (l.step_no < 3 OR k.gene_key IS NOT NULL) GROUP BY ALL
+)
+SELECT g.sample, CAST(g.step_no AS INTEGER) AS step_no, g.step, coalesce(n_cells, 0) AS n_cells, coalesce(n_genes, 0) AS n_genes,
+       CAST(coalesce(total_counts, 0) AS DOUBLE) AS total_counts
+FROM grid g LEFT JOIN n USING (sample, step_no) LEFT JOIN m USING (sample, step_no)
+"""
+
+MERGE_GENE_TABLES = r"""
+WITH f AS (
+  SELECT matrix_type, sample, line_no, string_split(line, chr(9)) AS p FROM mtx_lines WHERE file_name = 'features.tsv'
+),
+g AS (SELECT matrix_type, sample, p[1] AS gene_ref, p[2] AS gene_symbol, p[3] AS feature_type FROM f
+      QUALIFY row_number() OVER (PARTITION BY matrix_type, sample, p[1] ORDER BY line_no) = 1),
+has AS (SELECT matrix_type, sample, max(len(p)) >= 2 AS s, max(len(p)) >= 3 AS t FROM f GROUP BY ALL),
+common AS (
+  SELECT matrix_type, gene_ref FROM g GROUP BY matrix_type, gene_ref
+  HAVING count(*) = (SELECT count(*) FROM has WHERE has.matrix_type = g.matrix_type)
+),
+told AS (SELECT g.*, has.s, has.t FROM g JOIN common USING (matrix_type, gene_ref) JOIN has USING (matrix_type, sample)),
+each AS (
+  SELECT matrix_type, gene_ref, max(gene_symbol) FILTER (WHERE s) AS gene_symbol, max(feature_type) FILTER (WHERE t) AS feature_type,
+         count(DISTINCT coalesce('=' || gene_symbol, '')) FILTER (WHERE s) AS ns, count(DISTINCT coalesce('=' || feature_type, '')) FILTER (WHERE t) AS nt
+  FROM told GROUP BY ALL
+)
+SELECT matrix_type, gene_ref, CASE WHEN max(ns) OVER w <= 1 THEN gene_symbol END AS gene_symbol,
+       CASE WHEN max(nt) OVER w <= 1 THEN feature_type END AS feature_type
+FROM each WINDOW w AS (PARTITION BY matrix_type)
+"""
+
 FILTER_CELLS_AND_GENES = "WITH " + FILTER_STEPS + "SELECT cell_id, sample, gene_key, value FROM filtered"
 
 NORMALIZE_LOG = "WITH " + FILTER_STEPS + """,
@@ -728,6 +775,8 @@ QUERIES = {
     "multi_sample_metrics": MULTI_SAMPLE_METRICS,
     "group_trimean_expression": GROUP_TRIMEAN_EXPRESSION,
     "cluster_batch_proportions": CLUSTER_BATCH_PROPORTIONS,
+    "filter_step_report": FILTER_STEP_REPORT,
+    "merge_gene_tables": MERGE_GENE_TABLES,
     "filter_cells_and_genes": FILTER_CELLS_AND_GENES,
     "normalize_log": NORMALIZE_LOG,
     "filtered_sample_summary": FILTERED_SAMPLE_SUMMARY,
