@@ -6,19 +6,22 @@ trimean (Q1 + 2 Q2 + Q3) / 4 of its normalised values over all cells of the
 group, zeros included (implicit-zero quantiles, distributed).  The
 probability of a link is ``LR / (Kh + LR)`` with L the ligand trimean in the
 source group and R the geometric mean of the receptor subunits' trimeans in
-the target group.  Permutation p-values shuffle group labels with a seeded
-hash order (label multiset preserved) and recompute everything grouped by
-permutation, in one job.
+the target group.  Permutation p-values reshuffle the cells' groups, keep
+their sizes and compare the probabilities of all permutations in one job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellforge.functions.ranking import exact_quantiles, ordered_index
 from cellforge.operators.de import one_sided_ranksum
-from cellforge.session import collect_bounded
+from cellforge.session import collect_bounded, cut_lineage
 
 GROUP_LIMIT = 100_000
 
@@ -140,20 +143,91 @@ def _with_interactions(pairs: DataFrame, inter: DataFrame, limit: int = 1_000_00
     return pairs.select("*", F.explode(arr).alias("interaction_name"))
 
 
-def permuted_labels(cells: DataFrame, n_perm: int, seed: int = 0) -> DataFrame:
-    """Label permutations preserving group sizes: (perm, cell_id, group).
+def shuffled(places: np.ndarray, n: int, key: int) -> np.ndarray:
+    """Where a random order of ``n`` things, chosen by ``key``, puts the things at ``places``.
 
-    Cells are ordered by id; permutation p puts cell i at the position of
-    its seeded hash within the permutation and gives it the label found at
-    that position in the original order.
+    Each thing finds its new place alone: the halves of its number are mixed in
+    turns, which never sends two numbers to one place, until it is below ``n``.
+    """
+    half = np.uint64(max(1, -(-int(n - 1).bit_length() // 2)))
+    low = np.uint64((1 << int(half)) - 1)
+    out = places.astype(np.uint64)
+    todo = np.arange(len(out))
+    while len(todo):
+        left, right = out[todo] >> half, out[todo] & low
+        for turn in range(4):
+            mixed = (right + np.uint64((key * 4 + turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64))) * np.uint64(0xBF58476D1CE4E5B9)
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+            left, right = right, left ^ (mixed >> np.uint64(32) & low)
+        out[todo] = left << half | right
+        todo = todo[out[todo] >= n]
+    return out.astype(np.int64)
+
+
+def _labels_of(ends: np.ndarray, n_perm: int, seed: int):
+    """For each permutation in turn, the groups that it gives to cells; group g has the places below ``ends[g]``."""
+
+    def labels(cells: np.ndarray) -> Iterator[np.ndarray]:
+        for p in range(n_perm):
+            yield np.searchsorted(ends, shuffled(cells, int(ends[-1]), seed * n_perm + p), "right").astype(np.int32)
+
+    return labels
+
+
+def permuted_trimeans(values: DataFrame, cells: DataFrame, genes: DataFrame, n_perm: int, seed: int = 0) -> DataFrame:
+    """(perm, group, gene_key, trimean) after reshuffling the cells' groups ``n_perm`` times.
+
+    The order of a gene's values doesn't depend on groups, so all values are
+    sorted once.  Each run of sorted values counts its cells per permutation
+    and group, which tells every run which of its values are quartiles.  A gene
+    may span many runs; permutations are computed from cell numbers, not stored.
     """
-    base = ordered_index(cells.select("cell_id", "group"), ["cell_id"], "_pos")
-    perms = cells.select("cell_id").withColumn("perm", F.explode(F.sequence(F.lit(1), F.lit(n_perm))))
-    perms = perms.withColumn("_h", F.xxhash64(F.lit(seed), "perm", "cell_id"))
-    shuffled = ordered_index(perms, ["perm", "_h", "cell_id"], "_pidx")
-    n = cells.count()
-    shuffled = shuffled.withColumn("_pos", F.col("_pidx") - (F.col("perm") - 1) * F.lit(n))
-    return shuffled.join(base.select("_pos", "group"), "_pos").select("perm", "cell_id", "group")
+    spark = cells.sparkSession
+    sizes = {r["group"]: r["count"] for r in collect_bounded(cells.groupBy("group").count().orderBy("group"), GROUP_LIMIT, "groups")}
+    if not sizes:
+        return spark.createDataFrame([], "perm int, group string, gene_key long, trimean double")
+    names, n = list(sizes), np.array(list(sizes.values()), np.int64)
+    labels = _labels_of(np.cumsum(n), n_perm, seed)
+    numbered = ordered_index(cells.select("cell_id"), ["cell_id"], "cell")
+    entries = values.where("value > 0").join(genes.select("gene_key").distinct(), "gene_key").join(numbered, "cell_id")
+    entries = entries.select("gene_key", "value", "cell").sort("gene_key", "value", "cell").withColumn("run", F.spark_partition_id())
+    entries = cut_lineage(entries, "sorted-values")
+
+    def count(run: pa.Table) -> pa.Table:
+        found = np.array([np.bincount(x, minlength=len(n)) for x in labels(run["cell"].to_numpy())])
+        return pa.table({"gene_key": run["gene_key"][:1], "run": run["run"][:1], "counts": pa.array([found.ravel().tolist()], pa.list_(pa.int64()))})
+
+    counts = cut_lineage(entries.groupBy("gene_key", "run").applyInArrow(count, "gene_key long, run int, counts array<long>"), "run-counts")
+
+    def place(gene: pa.Table) -> pa.Table:
+        gene = gene.sort_by("run")
+        each = np.array(gene["counts"].to_pylist())
+        before = np.cumsum(each, axis=0) - each
+        zeros = np.tile(n, n_perm) - each.sum(axis=0)
+        return pa.table({"gene_key": gene["gene_key"], "run": gene["run"], "first": pa.array((before + zeros).tolist(), pa.list_(pa.int64()))})
+
+    firsts = counts.groupBy("gene_key").applyInArrow(place, "gene_key long, run int, first array<long>")
+
+    def pick(run: pa.Table, first: pa.Table) -> pa.Table:
+        run = run.sort_by([("value", "ascending"), ("cell", "ascending")])
+        value, start = run["value"].to_numpy(), np.array(first["first"][0].as_py()).reshape(n_perm, -1)
+        out = np.zeros(start.shape)
+        for p, label in enumerate(labels(run["cell"].to_numpy())):
+            sorted_values = value[np.argsort(label, kind="stable")]
+            count = np.bincount(label, minlength=len(n))
+            begin = np.cumsum(count) - count
+            for share, weight in ((0.25, 0.25), (0.5, 0.5), (0.75, 0.25)):
+                at = share * (n - 1)
+                for rank, part in ((np.floor(at), 1 - at % 1), (np.floor(at) + 1, at % 1)):
+                    here = rank.astype(np.int64) - start[p]
+                    inside = (here >= 0) & (here < count)
+                    out[p, inside] += weight * part[inside] * sorted_values[(begin + here)[inside]]
+        return pa.table({"gene_key": run["gene_key"][:1], "trimeans": pa.array([out.ravel().tolist()], pa.list_(pa.float64()))})
+
+    parts = entries.groupBy("gene_key", "run").cogroup(firsts.groupBy("gene_key", "run")).applyInArrow(pick, "gene_key long, trimeans array<double>")
+    rows = parts.select("gene_key", F.posexplode("trimeans").alias("at", "part")).groupBy("gene_key", "at").agg(F.sum("part").alias("trimean"))
+    group = F.element_at(F.array(*map(F.lit, names)), F.col("at") % len(n) + 1)
+    return rows.select((F.expr(f"at div {len(n)}") + 1).cast("int").alias("perm"), group.alias("group"), "gene_key", "trimean")
 
 
 def permutation_pvalues(
@@ -169,26 +243,16 @@ def permutation_pvalues(
     min_cells: int = 10,
 ) -> DataFrame:
     """Share of label permutations whose probability reaches the observed one."""
-    perm_cells = permuted_labels(cells, n_perm, seed)
-    tri = group_trimean(values, perm_cells, genes)
-    sizes = cells.groupBy("group").agg(F.count(F.lit(1)).alias("_n"))
-    tri = tri.drop("n_cells").join(sizes.withColumnRenamed("_n", "n_cells"), "group")
+    sizes = cells.groupBy("group").agg(F.count(F.lit(1)).alias("n_cells"))
+    tri = cut_lineage(permuted_trimeans(values, cells, genes, n_perm, seed), "permuted-trimeans").join(sizes, "group")
     perm_prob = communication_probability(tri, pairs, lr, features, min_cells, extra_keys=("perm",))
-    cmp = perm_prob.join(
-        observed.select("source", "target", "interaction_name", F.col("prob").alias("_obs")),
-        ["source", "target", "interaction_name"],
-    )
-    counts = cmp.groupBy("source", "target", "interaction_name").agg(
-        F.count_if(F.col("prob") >= F.col("_obs") - F.lit(1e-12)).alias("_ge")
-    )
-    return observed.join(counts, ["source", "target", "interaction_name"], "left").select(
-        "source",
-        "target",
-        "interaction_name",
-        "pathway_name",
-        "prob",
-        (F.coalesce("_ge", F.lit(0)) / F.lit(float(n_perm))).alias("pval"),
+    # a permutation in which no gene is expressed has no rows; its probabilities are zero and reach only zero
+    cmp = observed.join(
+        perm_prob.select("source", "target", "interaction_name", F.col("prob").alias("_perm")), ["source", "target", "interaction_name"], "left"
     )
+    counts = cmp.groupBy("source", "target", "interaction_name", "pathway_name", "prob").agg(F.count_if(F.col("_perm") >= F.col("prob") - F.lit(1e-12)).alias("_ge"))
+    pval = F.when(F.col("prob") <= 0, F.lit(1.0)).otherwise(F.col("_ge") / F.lit(float(n_perm)))
+    return counts.select("source", "target", "interaction_name", "pathway_name", "prob", pval.alias("pval"))
 
 
 def significant_links(net: DataFrame, alpha: float = 0.05) -> DataFrame:
@@ -219,7 +283,7 @@ def lr_contribution(prob: DataFrame) -> DataFrame:
 
 
 def _betweenness(pdf):
-    """Weighted betweenness (Brandes) on one small directed pathway graph; distance = 1 / weight."""
+    """Weighted betweenness (Brandes; distance = 1 / weight) and information centrality on one small directed pathway graph."""
     import heapq
 
     import pandas as pd
@@ -260,11 +324,31 @@ def _betweenness(pdf):
                 delta[v] += sigma[v] / sigma[w_] * (1 + delta[w_])
             if w_ != s:
                 bc[w_] += delta[w_]
-    return pd.DataFrame({"pathway_name": pdf["pathway_name"].iloc[0], "group": nodes, "betweenness": [bc[u] for u in nodes]})
+    return pd.DataFrame({"pathway_name": pdf["pathway_name"].iloc[0], "group": nodes, "betweenness": [bc[u] for u in nodes], "information_flow": information_centrality(nodes, pdf["source"], pdf["target"], pdf["weight"])})
+
+
+def information_centrality(nodes: list[str], source: list[str], target: list[str], weight: list[float]) -> np.ndarray:
+    """How well each node reaches all others over every path at once.
+
+    Links conduct as wires of their weight, in both directions.  A node's value
+    is the number of nodes in its connected part over the sum of its resistances
+    to them; a node without links has none to reach and gets zero.
+    """
+    place = {name: i for i, name in enumerate(nodes)}
+    w = np.zeros((len(nodes), len(nodes)))
+    for s, t, x in zip(source, target, weight, strict=True):
+        if s != t:
+            w[place[s], place[t]] += x
+            w[place[t], place[s]] += x
+    inverse = np.linalg.pinv(np.diag(w.sum(axis=1)) - w, hermitian=True)
+    own = np.diag(inverse)
+    joined = np.linalg.matrix_power((w > 0) + np.eye(len(nodes)), len(nodes)) > 0
+    apart = ((own[:, None] + own - 2 * inverse) * joined).sum(axis=1)
+    return np.divide(joined.sum(axis=1), apart, out=np.zeros(len(nodes)), where=joined.sum(axis=1) > 1)
 
 
 def pathway_roles(links: DataFrame) -> DataFrame:
-    """Per (pathway, group): outgoing, incoming, betweenness and information flow, each row-scaled.
+    """Per (pathway, group): outgoing, incoming, betweenness and information centrality, each row-scaled.
 
     Pathway graphs have one node per cell group, so betweenness runs as a
     small pandas function per pathway (many pathways in parallel).
@@ -272,7 +356,7 @@ def pathway_roles(links: DataFrame) -> DataFrame:
     edges = links.groupBy("pathway_name", "source", "target").agg(F.sum("prob").alias("weight"))
     out = edges.groupBy("pathway_name", F.col("source").alias("group")).agg(F.sum("weight").alias("outgoing"))
     inc = edges.groupBy("pathway_name", F.col("target").alias("group")).agg(F.sum("weight").alias("incoming"))
-    btw = edges.groupBy("pathway_name").applyInPandas(_betweenness, "pathway_name string, group string, betweenness double")
+    btw = edges.groupBy("pathway_name").applyInPandas(_betweenness, "pathway_name string, group string, betweenness double, information_flow double")
     roles = out.join(inc, ["pathway_name", "group"], "full").join(btw, ["pathway_name", "group"], "full")
     roles = roles.select(
         "pathway_name",
@@ -280,7 +364,8 @@ def pathway_roles(links: DataFrame) -> DataFrame:
         F.coalesce("outgoing", F.lit(0.0)).alias("outgoing"),
         F.coalesce("incoming", F.lit(0.0)).alias("incoming"),
         F.coalesce("betweenness", F.lit(0.0)).alias("betweenness"),
-    ).withColumn("information_flow", F.col("outgoing") + F.col("incoming"))
+        F.coalesce("information_flow", F.lit(0.0)).alias("information_flow"),
+    )
     w = Window.partitionBy("pathway_name")
     for c in ("outgoing", "incoming", "betweenness", "information_flow"):
         mx = F.max(c).over(w)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cellforge.operators import annotate, communication, counting, de, doublets, graph, ingest, integrate, neighbors, normalize, qc, reads, report, splicing
 from cellforge.plans.clustering import ClusteringStage
+from cellforge.plans.communication_stage import CommunicationStage, cell_conditions
 from cellforge.plans.droplet import DropletPipeline, pipeline_for
 from cellforge.session import cut_lineage, load_table
 
@@ -312,15 +313,9 @@ def de_wilcoxon(spark: SparkSession, data_dir: str) -> DataFrame:
     return de.wilcoxon_vs_rest(p.de_values, p.de_cells)
 
 
-def _cell_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(cell_id, cond) of the cells whose sample has a condition, in upper case."""
-    meta = ingest.join_cell_metadata(pipeline_for(spark, data_dir).cells, load_table(spark, data_dir, "sample_sheet"))
-    return meta.select("cell_id", F.upper("cond_group").alias("cond")).where(F.col("cond").isNotNull())
-
-
 def de_conditions_within_celltype(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline_for(spark, data_dir)
-    cells = p.de_cells.join(_cell_conditions(spark, data_dir), "cell_id")
+    cells = p.de_cells.join(cell_conditions(p), "cell_id")
     cells = cells.select("cell_id", F.col("group").alias("subset"), F.col("cond").alias("group"))
     return de.ttest_vs_reference(p.de_values, cells, "CONTROL")
 
@@ -328,7 +323,7 @@ def de_conditions_within_celltype(spark: SparkSession, data_dir: str) -> DataFra
 def de_conditions_all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genes that differ between each condition and the control condition over all cells."""
     p = pipeline_for(spark, data_dir)
-    cells = p.covariates.select("cell_id").join(_cell_conditions(spark, data_dir), "cell_id")
+    cells = p.covariates.select("cell_id").join(cell_conditions(p), "cell_id")
     cells = cells.select("cell_id", F.lit("all").alias("subset"), F.col("cond").alias("group"))
     return de.ttest_vs_reference(p.de_values, cells, "CONTROL").drop("subset")
 
@@ -336,7 +331,7 @@ def de_conditions_all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def markers_within_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marker genes of each cell type against the others, separately within every condition."""
     p = pipeline_for(spark, data_dir)
-    cells = p.de_cells.join(_cell_conditions(spark, data_dir), "cell_id").withColumnRenamed("cond", "subset")
+    cells = p.de_cells.join(cell_conditions(p), "cell_id").withColumnRenamed("cond", "subset")
     return de.ttest_within_subsets(p.de_values, cells).withColumnRenamed("subset", "condition").drop("reference")
 
 
@@ -417,6 +412,11 @@ def pathway_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return communication.pathway_roles(communication.significant_links(_comm(spark, data_dir).net))
 
 
+def communication_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communication links of every condition, each worked out on its own cells."""
+    return _cached(CommunicationStage, spark, data_dir).network
+
+
 def lr_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return communication.lr_contribution(_comm(spark, data_dir).prob)
 
