@@ -13,6 +13,7 @@ their sizes and compare the probabilities of all permutations in one job.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from cellforge.operators.de import one_sided_ranksum
 from cellforge.session import collect_bounded, cut_lineage
 
 GROUP_LIMIT = 100_000
+# Largest number of reshuffled labels that a worker keeps; beyond it they are computed where needed.
+TABLE = 1 << 24
 
 
 def lr_members(lr: DataFrame) -> DataFrame:
@@ -164,12 +167,24 @@ def shuffled(places: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _group_at(ends: np.ndarray, cells: np.ndarray, key: int) -> np.ndarray:
+    return np.searchsorted(ends, shuffled(cells, int(ends[-1]), key), "right").astype(np.int32)
+
+
+@lru_cache(maxsize=1)
+def _label_table(ends: tuple[int, ...], n_perm: int, seed: int) -> np.ndarray:
+    """The groups of all cells in all permutations, kept by a worker where they are few."""
+    return np.array([_group_at(np.array(ends), np.arange(ends[-1]), seed * n_perm + p) for p in range(n_perm)])
+
+
 def _labels_of(ends: np.ndarray, n_perm: int, seed: int):
     """For each permutation in turn, the groups that it gives to cells; group g has the places below ``ends[g]``."""
 
     def labels(cells: np.ndarray) -> Iterator[np.ndarray]:
-        for p in range(n_perm):
-            yield np.searchsorted(ends, shuffled(cells, int(ends[-1]), seed * n_perm + p), "right").astype(np.int32)
+        if n_perm * ends[-1] <= TABLE:
+            yield from _label_table(tuple(ends.tolist()), n_perm, seed)[:, cells]
+        else:
+            yield from (_group_at(ends, cells, seed * n_perm + p) for p in range(n_perm))
 
     return labels
 
