@@ -46,3 +46,17 @@ def test_staged_batch_is_applied_again_after_a_stop(spark):
     store.merge(batch, 1)
     assert _matrix(store) == [("s1", "AAAA", 2, 1)]
     assert store.committed() == [0, 1]
+
+
+def test_a_batch_stores_only_what_it_adds(spark):
+    wl = spark.createDataFrame([("AAAA",)], "barcode string")
+    store = CountStore(spark, scratch_path(spark, "store-adds"), wl)
+    first = [("s1", "AAAA", f"U{i}", 1, 1) for i in range(50)]
+    store.merge(_rows(spark, first), 0)
+    # one record is repeated, one adds reads to a known UMI and gene, one moves a UMI
+    store.merge(_rows(spark, [first[0], ("s1", "AAAA", "U1", 1, 4), ("s1", "AAAA", "U2", 2, 3)]), 1)
+    added = [spark.read.parquet(f"{store.root}/{name}/1").count() for name in ("seen", "reads")]
+    assert added == [2, 2]
+    assert store.seen().count() == 52
+    assert {r["reads"] for r in store.reads().where("umi = 'U1'").collect()} == {5}
+    assert _matrix(store) == [("s1", "AAAA", 1, 49), ("s1", "AAAA", 2, 1)]
