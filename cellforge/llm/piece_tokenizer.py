@@ -6,7 +6,10 @@ the position where it starts.  For a byte-pair model a way counts only if each
 piece may follow the one before it, that is, if merging the two again gives the
 same two; exactly one way then remains, and it is the model's own encoding.
 
-Blanks begin a word, so distinct words are encoded once and remembered.
+Texts are cut between characters that no piece holds side by side, such as a
+letter and the blank after it.  The distinct words of many texts are encoded
+once: those of common characters advance through the automaton together
+(``word_arrays``), the others one by one.
 
 Odd input: a null text has null ids.  An empty one has none.  Characters without
 a piece become bytes.  The blank symbol itself, where a text holds it, comes
@@ -16,10 +19,9 @@ back as a blank.  Repeated rows and ties need no rule: the encoding is unique.
 from __future__ import annotations
 
 import heapq
-import re
-from array import array
 from collections.abc import Callable
 from functools import cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -28,10 +30,12 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLANK = "▁"
-#: Distinct words after which a worker forgets those it hasn't met since the last time, and pairs of pieces before it starts anew.
+from cellforge.llm.word_arrays import BLANK, WordArrays, distinct_words
+
+#: Words that a worker encoded one by one, and pairs of pieces, before it starts anew.
 REMEMBERED, REMEMBERED_PAIRS = 250_000, 2_000_000
-_WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
+#: Characters of the texts that are encoded together.
+TEXT_BLOCK = 2_000_000
 
 
 class Pieces:
@@ -54,8 +58,15 @@ class Pieces:
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.arrays = WordArrays(self.ids, self.score)
+        # characters are numbered, 0 for those without a piece; row and column of ``together`` are two neighbours
+        held = sorted({c for piece in self.ids for c in piece})
+        self.number = np.zeros(0x110000, np.int32)
+        self.number[[ord(c) for c in held]] = np.arange(1, len(held) + 1)
+        self.together = np.zeros((len(held) + 1, len(held) + 1), bool)
+        two = [self.number[[ord(a), ord(b)]] for a, b in {piece[k : k + 2] for piece in self.ids for k in range(len(piece) - 1)}]
+        self.together[tuple(np.array(two, np.int64).reshape(-1, 2).T)] = True
+        self.words: dict[str, list[int]] = {}
         self.may_follow: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -121,16 +132,42 @@ class Pieces:
         return [self.bytes[b] for b in piece.encode("utf-8", "replace")] if known is None else [known]
 
     def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.empty(0, np.int32)
-        words = _WORD.findall(BLANK + text.replace(" ", BLANK))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        whole = "".join([BLANK + text.replace(" ", BLANK) for text in texts if text])
+        if not whole:
+            return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
+        sizes = np.array([len(text) + 1 if text else 0 for text in texts])
+        ends = np.cumsum(sizes)
+        chars = np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), np.uint32)
+        number = self.number[chars]
+        starts = np.append(True, ~self.together[number[:-1], number[1:]])
+        starts[(ends - sizes)[sizes > 0]] = True
+        first = np.flatnonzero(starts)
+        example, word = distinct_words(chars, first)
+        begin, size = first[example], np.diff(first, append=len(chars))[example]
+        ids, n = self.arrays.encode(chars, begin, size)
+        at = np.cumsum(n) - n
+        rest = np.flatnonzero(n == 0)
+        others = [self._one_by_one(whole[a : a + k]) for a, k in zip(begin[rest].tolist(), size[rest].tolist(), strict=True)]
+        n[rest] = [len(own) for own in others]
+        at[rest] = len(ids) + np.cumsum(n[rest]) - n[rest]
+        ids = np.append(ids, np.fromiter(chain.from_iterable(others), np.int32))
+        at, n = at[word], n[word]
+        total = np.append(0, np.cumsum(n))
+        ids = ids[np.repeat(at - total[:-1], n) + np.arange(total[-1])]
+        return ids, np.diff(total[np.searchsorted(first, ends)], prepend=0)
+
+    def _one_by_one(self, word: str) -> list[int]:
         if len(self.words) > REMEMBERED:
-            self.older, self.words = self.words, {}
+            self.words = {}
         if len(self.may_follow) > REMEMBERED_PAIRS:
             self.may_follow = {}
-        for word in set(words).difference(self.words):
-            self.words[word] = self.older.get(word) or array("i", self.word_ids(word)).tobytes()
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+        if word not in self.words:
+            self.words[word] = self.word_ids(word)
+        return self.words[word]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.text.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
@@ -153,8 +190,17 @@ def encode(text: Column, model_file: str) -> Column:
     """Piece ids of a text.  Every worker reads the model from ``model_file``."""
 
     def work(pieces: Pieces, texts: pa.Array) -> pa.Array:
-        ids = [None if t is None else pieces.encode(t) for t in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
+        found, block, size = [], [], 0
+        for text in texts.to_pylist():
+            block.append(text)
+            size += len(text or "")
+            if size >= TEXT_BLOCK:
+                found.append(pieces.encode_all(block))
+                block, size = [], 0
+        found.append(pieces.encode_all(block))
+        ids, counts = (np.concatenate(column) for column in zip(*found, strict=True))
+        ends = np.append(0, np.cumsum(counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, ids, mask=texts.is_null())
 
     return _udf(work, model_file, "array<int>")(text)
 

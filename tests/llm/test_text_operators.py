@@ -25,6 +25,7 @@ from cellforge.llm import (
     transcripts,
     vector_search,
 )
+from cellforge.llm.word_arrays import distinct_words
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = "the of and to in is for that with on as by from at or are this be it an".split()
@@ -246,6 +247,24 @@ def test_pieces_equal_the_library_and_decode_back(spark, docs):
         assert pieces.encode(text).tolist() == model.encode(text)
 
 
+def test_new_words_are_encoded_together():
+    import sentencepiece
+
+    model_file = f"{TOKENIZERS}/piece_bpe_32k.model"
+    rng, pieces = random.Random(8), piece_tokenizer.Pieces(model_file)
+    texts = [None, "", *(" ".join("".join(rng.choice(WORDS) for _ in range(rng.randrange(1, 6))) for _ in range(50)) for _ in range(200))]
+    ids, counts = pieces.encode_all(texts)
+    expected = sentencepiece.SentencePieceProcessor(model_file=model_file).encode([t or "" for t in texts])
+    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
+    assert not pieces.words  # none had to be encoded one by one
+
+
+def test_words_with_equal_hashes_stay_apart():
+    chars = np.frombuffer("abbaabab".encode("utf-32-le"), np.uint32)
+    example, word = distinct_words(chars, np.array([0, 2, 4, 6]), base=1)  # the hash ignores the order of characters
+    assert chars[np.arange(0, 8, 2)[example[word]]].tolist() == chars[::2].tolist()
+
+
 def test_search_equals_comparing_everything(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(400, 16)).round(1)
